@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -7,6 +8,12 @@ from pyspark.sql import SparkSession
 from burstline.session import recommended_conf
 
 
+def epoch_ms(ts) -> int:
+    """Milliseconds since the epoch of a naive UTC datetime collected from Spark."""
+    delta = ts - datetime.datetime(1970, 1, 1)
+    return (delta.days * 86_400_000_000 + delta.seconds * 1_000_000 + delta.microseconds) // 1000
+
+
 def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
@@ -19,6 +26,7 @@ def spark():
         .appName("burstline-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
