@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,18 @@ def read_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, where jobs keep their output."""
+    """The shared folder named by ``spark.checkpoint.dir``, where jobs keep their output.
+
+    A cluster must name a shared folder. Only a single-machine session
+    (``local`` master) without one gets a fresh folder of its own, which is
+    then set as the session's checkpoint folder too.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="burstline-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
