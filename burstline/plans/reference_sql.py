@@ -111,8 +111,19 @@ def type_sql(mva_pct: str, vipd_pct: str, params: EffortParams = DEFAULT_PARAMS)
     )
 
 
-def efforts_sql(params: EffortParams = DEFAULT_PARAMS, source: str = "ticks") -> str:
-    """Every effort of the tick table, as the batch effort job computes it."""
+def closed(params: EffortParams = DEFAULT_PARAMS) -> str:
+    """Sessions a live run has closed: last tick + gap + grace <= latest kept tick."""
+    return f"s.end_ms + {int(params.gap_ms) + int(params.grace_ms)} <= (SELECT max(ms) FROM kept)"
+
+
+def efforts_sql(
+    params: EffortParams = DEFAULT_PARAMS, source: str = "ticks", only_closed: bool = False
+) -> str:
+    """Every effort of the tick table, as the batch effort job computes it.
+
+    With ``only_closed``, only the efforts a live run has emitted by the end
+    of its input.
+    """
     mp = mva_percent_sql("s.v_min", "s.a_max", params)
     vp = vipd_percent_sql("s.v_min", "s.v_max", params)
     return f"""WITH {kept_ticks_cte(params, source)},
@@ -123,7 +134,7 @@ SELECT s.key, {instant('l.last_ms')} AS ts, l.player_id, l.team_id, l.match_id,
        s.end_ms - s.start_ms AS session_length_ms, s.tick_count,
        {mp} AS mva_percent, {type_sql(mp, vp, params)} AS type
 FROM sessions s JOIN last_tick l ON s.key = l.key AND s.sid = l.sid
-WHERE s.end_ms - s.start_ms > {int(params.min_length_ms)}"""
+WHERE s.end_ms - s.start_ms > {int(params.min_length_ms)}{" AND " + closed(params) if only_closed else ""}"""
 
 
 def session_table_sql(select: str, where: str = "", params: EffortParams = DEFAULT_PARAMS) -> str:
