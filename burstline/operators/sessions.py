@@ -160,3 +160,21 @@ def min_duration(sessions: DataFrame, params: EffortParams = DEFAULT_PARAMS) ->
     if "session_length_ms" not in sessions.columns:
         sessions = with_session_length(sessions)
     return sessions.where(F.col("session_length_ms") > F.lit(int(params.min_length_ms)))
+
+
+def sessions_across_deliveries(
+    deliveries: list[DataFrame], params: EffortParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Sessions of kept ticks that came in several deliveries, as if they came at once.
+
+    Each delivery is sessionized on its own; its partial sessions are then
+    merged with the others' wherever kept ticks lie at most one gap apart:
+    counts add, bounds widen, minima and maxima combine.
+    """
+    if not deliveries:
+        raise ValueError("at least one delivery is needed")
+    partials = [sessionize(kept, params) for kept in deliveries]
+    union = partials[0]
+    for more in partials[1:]:
+        union = union.unionByName(more)
+    return merge_partial_sessions(union, params.gap_ms)

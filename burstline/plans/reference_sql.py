@@ -45,8 +45,10 @@ HAS_KINEMATICS = (
 )
 
 
-def kept_ticks_cte(params: EffortParams = DEFAULT_PARAMS, source: str = "ticks") -> str:
-    return f"""kept AS (
+def kept_ticks_cte(
+    params: EffortParams = DEFAULT_PARAMS, source: str = "ticks", name: str = "kept"
+) -> str:
+    return f"""{name} AS (
   SELECT "partition", "offset", key, player_id, team_id, match_id, velocity, acceleration,
          ts, {floor_ms('ts')} AS ms
   FROM {source}
@@ -117,16 +119,19 @@ def closed(params: EffortParams = DEFAULT_PARAMS) -> str:
 
 
 def efforts_sql(
-    params: EffortParams = DEFAULT_PARAMS, source: str = "ticks", only_closed: bool = False
+    params: EffortParams = DEFAULT_PARAMS,
+    source: str = "ticks",
+    only_closed: bool = False,
+    kept: str | None = None,
 ) -> str:
     """Every effort of the tick table, as the batch effort job computes it.
 
     With ``only_closed``, only the efforts a live run has emitted by the end
-    of its input.
+    of its input. ``kept`` replaces the CTEs that define the kept ticks.
     """
     mp = mva_percent_sql("s.v_min", "s.a_max", params)
     vp = vipd_percent_sql("s.v_min", "s.v_max", params)
-    return f"""WITH {kept_ticks_cte(params, source)},
+    return f"""WITH {kept or kept_ticks_cte(params, source)},
 {sessions_cte(params)}
 SELECT s.key, {instant('l.last_ms')} AS ts, l.player_id, l.team_id, l.match_id,
        s.v_min, s.v_max, s.a_min, s.a_max,
@@ -137,9 +142,11 @@ FROM sessions s JOIN last_tick l ON s.key = l.key AND s.sid = l.sid
 WHERE s.end_ms - s.start_ms > {int(params.min_length_ms)}{" AND " + closed(params) if only_closed else ""}"""
 
 
-def session_table_sql(select: str, where: str = "", params: EffortParams = DEFAULT_PARAMS) -> str:
+def session_table_sql(
+    select: str, where: str = "", params: EffortParams = DEFAULT_PARAMS, kept: str | None = None
+) -> str:
     """A select over sessions s joined to their last_tick l."""
-    return f"""WITH {kept_ticks_cte(params)},
+    return f"""WITH {kept or kept_ticks_cte(params)},
 {sessions_cte(params)}
 SELECT {select}
 FROM sessions s JOIN last_tick l ON s.key = l.key AND s.sid = l.sid
