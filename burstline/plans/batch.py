@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from burstline.functions.scoring import classify, mva, mva_percent, vipd_percent
 from burstline.functions.timefmt import epoch_ms, event_time, iso_utc
 from burstline.operators import efforts as eff
+from burstline.operators.arrival_order import arrival_order_efforts
 from burstline.operators import sessions as ses
 from burstline.operators import ticks as tk
 from burstline.params import DEFAULT_PARAMS, EffortParams
@@ -360,3 +361,15 @@ def effort_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 EFFORT_COUNTS_SQL = f"""SELECT match_id, team_id, player_id, type, count(*) AS efforts,
        sum(session_length_ms) AS total_length_ms, max(mva_percent) AS max_mva_percent
 FROM ({DETECT_EFFORTS_SQL}) e GROUP BY match_id, team_id, player_id, type"""
+
+
+# ---------------------------------------------------------------- arrival order
+
+
+def arrival_order_efforts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Efforts as the arrival-order worker published them from the tick log.
+
+    Keeps that worker's per-partition stream time, lost counts on merges,
+    last-arrived ids and re-published sessions; see operators.arrival_order.
+    """
+    return arrival_order_efforts(read_ticks(spark, tables_dir))
