@@ -25,13 +25,13 @@ Nothing here is global. Stream time before each tick is a prefix maximum
 over the partition, computed from block maxima and a running maximum within
 each block. A key's ticks only ever meet ticks of the same key and log
 partition chained at most one gap apart in event time, so each such chain
-is replayed on its own with ``applyInPandas``; a chain is one burst of
-movement, however much data the key or the partition holds.
+is replayed on its own: chains are hashed over the shuffle partitions,
+sorted, and replayed in Arrow batches with ``mapInPandas``. A chain is one
+burst of movement, however much data the key or the partition holds.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -185,19 +185,49 @@ def replay_chain(rows: pd.DataFrame, params: EffortParams = DEFAULT_PARAMS) -> l
     return published
 
 
-def _replay_group(params: EffortParams):
+CHAIN_KEY = ["key", "partition", "chain_start"]
+
+
+def _replay_batches(params: EffortParams):
+    """A mapInPandas function replaying the chains of sorted partitions.
+
+    Rows arrive sorted by chain, so each chain is contiguous; a chain cut
+    by a batch boundary is held back and finished with the next batch.
+    """
     columns = [c.split(" ")[0] for c in PUBLISHED_SCHEMA.split(", ")]
 
-    def replay(key, rows: pd.DataFrame) -> pd.DataFrame:
-        out = replay_chain(rows, params)
-        frame = pd.DataFrame(out, columns=[c for c in columns if c not in ("key", "partition")])
-        frame.insert(0, "partition", np.int32(key[1]) if len(frame) else pd.Series(dtype="int32"))
-        frame.insert(0, "key", key[0])
+    def replay_frame(frame: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (key, partition, _), rows in frame.groupby(CHAIN_KEY, sort=False):
+            for p in replay_chain(rows, params):
+                out.append({"key": key, "partition": int(partition), **p})
+        result = pd.DataFrame(out, columns=columns)
         for c in ("ts_ms", "start_ms", "end_ms", "tick_count"):
-            frame[c] = frame[c].astype("int64")
-        return frame[columns]
+            result[c] = result[c].astype("int64")
+        result["partition"] = result["partition"].astype("int32")
+        return result
+
+    def run(batches):
+        pending = None
+        for frame in batches:
+            if pending is not None:
+                frame = pd.concat([pending, frame], ignore_index=True)
+            if frame.empty:
+                continue
+            last = frame.iloc[-1]
+            open_chain = (
+                (frame["key"] == last["key"])
+                & (frame["partition"] == last["partition"])
+                & (frame["chain_start"] == last["chain_start"])
+            )
+            pending = frame[open_chain]
+            done = frame[~open_chain]
+            if not done.empty:
+                yield replay_frame(done)
+        if pending is not None and not pending.empty:
+            yield replay_frame(pending)
 
-    return replay
+    return run
 
 
 def arrival_order_efforts(
@@ -211,9 +241,11 @@ def arrival_order_efforts(
                                          "velocity", "acceleration", "player_id", "team_id",
                                          "match_id"), block_offsets)
     chained = with_chain(timed, params)
-    published = chained.groupBy("key", "partition", "chain_start").applyInPandas(
-        lambda key, rows: _replay_group(params)((key[0], key[1]), rows[CHAIN_COLUMNS]),
-        PUBLISHED_SCHEMA,
+    published = (
+        chained.select(*CHAIN_KEY, *[c for c in CHAIN_COLUMNS if c != "partition"])
+        .repartition(*CHAIN_KEY)
+        .sortWithinPartitions(*CHAIN_KEY, "offset")
+        .mapInPandas(_replay_batches(params), PUBLISHED_SCHEMA)
     )
     length = F.col("end_ms") - F.col("start_ms")
     efforts = published.where(length > F.lit(int(params.min_length_ms))).select(
