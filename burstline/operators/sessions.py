@@ -162,6 +162,43 @@ def min_duration(sessions: DataFrame, params: EffortParams = DEFAULT_PARAMS) ->
     return sessions.where(F.col("session_length_ms") > F.lit(int(params.min_length_ms)))
 
 
+def merge_partial_sessions_bucketed(
+    partials: DataFrame, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
+    """Merges partial sessions per key without putting a key's sessions in one group.
+
+    Level 1 merges the partial sessions that start in the same time bucket.
+    A merged session can only connect to another bucket's session if it
+    reaches past its bucket's end (last tick + gap) or starts within the
+    reach of an earlier bucket's session; only those meet in one merge
+    group per key, the rest pass through in groups of their own. At most one
+    session per bucket reaches past the bucket's end, so the shared group of
+    a key is bounded by its time span over the bucket width.
+    """
+    gap = int(gap_ms)
+    width = F.lit(int(bucket_ms))
+    level1 = merge_partial_sessions(
+        partials.withColumn("bucket", F.floor(epoch_ms("session_start") / width)), gap, by=["bucket"]
+    ).withColumn("reach", epoch_ms("session_end") + F.lit(gap))
+    bucket_end = (F.col("bucket") + 1) * width
+    incoming = (
+        level1.where(F.col("reach") >= bucket_end)
+        .select(
+            "key",
+            F.explode(F.sequence(F.col("bucket") + 1, F.floor(F.col("reach") / width))).alias("bucket"),
+            "reach",
+        )
+        .groupBy("key", "bucket")
+        .agg(F.max("reach").alias("incoming"))
+    )
+    edge = (F.col("reach") >= bucket_end) | (epoch_ms("session_start") <= F.col("incoming"))
+    stitch = F.when(edge, F.lit(None).cast("long")).otherwise(epoch_ms("session_start"))
+    tagged = level1.join(incoming, ["key", "bucket"], "left").withColumn("stitch", stitch)
+    return merge_partial_sessions(
+        tagged.drop("bucket", "reach", "incoming"), gap, by=["stitch"]
+    ).drop("stitch")
+
+
 def sessions_across_deliveries(
     deliveries: list[DataFrame], params: EffortParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -177,4 +214,4 @@ def sessions_across_deliveries(
     union = partials[0]
     for more in partials[1:]:
         union = union.unionByName(more)
-    return merge_partial_sessions(union, params.gap_ms)
+    return merge_partial_sessions_bucketed(union, params.gap_ms)
