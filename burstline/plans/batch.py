@@ -363,6 +363,43 @@ EFFORT_COUNTS_SQL = f"""SELECT match_id, team_id, player_id, type, count(*) AS e
 FROM ({DETECT_EFFORTS_SQL}) e GROUP BY match_id, team_id, player_id, type"""
 
 
+def week_start(ms: str = "ts") -> F.Column:
+    """The Monday (UTC) of the ISO week holding an instant, whatever the session time zone."""
+    days = F.floor(epoch_ms(ms) / F.lit(86_400_000))
+    return F.date_from_unix_date((days - F.pmod(days + F.lit(3), F.lit(7))).cast("int"))
+
+
+def effort_load_by_week(efforts: DataFrame, params: EffortParams = DEFAULT_PARAMS) -> DataFrame:
+    """Weekly effort load per player: efforts, sprints, high-intensity efforts, effort seconds.
+
+    An effort belongs to the ISO week of its last tick. High intensity means
+    mva_percent at or above the label threshold (short accelerations and
+    sprints).
+    """
+    high = F.col("mva_percent") >= F.lit(float(params.mva_percent_threshold))
+    return efforts.groupBy(week_start("ts").alias("week"), "team_id", "player_id").agg(
+        F.count(F.lit(1)).alias("efforts"),
+        F.count(F.when(F.col("type") == "SPRINT", 1)).alias("sprints"),
+        F.count(F.when(high, 1)).alias("high_intensity"),
+        (F.sum("session_length_ms") / F.lit(1000.0)).alias("effort_seconds"),
+    )
+
+
+def effort_load_by_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly effort load per player over the whole tick history."""
+    return effort_load_by_week(efforts_of(spark, tables_dir))
+
+
+EFFORT_LOAD_BY_WEEK_SQL = f"""SELECT CAST(to_timestamp(0) + to_days(
+         CAST(floor(epoch_ms(ts) / 86400000) - ((CAST(floor(epoch_ms(ts) / 86400000) AS BIGINT) + 3) % 7 + 7) % 7 AS INTEGER)
+       ) AS DATE) AS week,
+       team_id, player_id, count(*) AS efforts,
+       count(*) FILTER (WHERE type = 'SPRINT') AS sprints,
+       count(*) FILTER (WHERE mva_percent >= CAST(75.0 AS DOUBLE)) AS high_intensity,
+       sum(session_length_ms) / CAST(1000.0 AS DOUBLE) AS effort_seconds
+FROM ({DETECT_EFFORTS_SQL}) e GROUP BY ALL"""
+
+
 # ---------------------------------------------------------------- arrival order
 
 
