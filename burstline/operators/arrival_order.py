@@ -1,10 +1,11 @@
-"""Efforts exactly as an arrival-order session worker emits them.
+"""Efforts exactly as a per-partition, arrival-order session processor emits them.
 
-The earlier effort worker folded each kept tick into per-key session state
-in the order the log delivered it, one log partition at a time, and
-published a session once the partition's stream time passed its close. Its
-results differ from the event-time efforts in four ways that this replay
-keeps:
+Such a processor folds each kept tick into per-key session state in the
+order the log delivers it, one log partition at a time, and publishes a
+session once the partition's stream time passes its close. Efforts
+published that way differ from the event-time efforts in four ways that
+this replay keeps, so that history published by it can be reproduced and
+compared:
 
 - Stream time is per log partition: the latest event time among the kept
   ticks that partition has delivered so far.
@@ -131,7 +132,7 @@ def replay_chain(rows: pd.DataFrame, params: EffortParams = DEFAULT_PARAMS) -> l
     """Replays one chain's ticks in arrival order; returns the published sessions.
 
     ``rows`` holds CHAIN_COLUMNS. Sessions are [start, end, value] with the
-    value a dict of the worker's aggregate.
+    value a dict of the session aggregate.
     """
     gap, grace = int(params.gap_ms), int(params.grace_ms)
     close_after = gap + grace
@@ -235,7 +236,7 @@ def arrival_order_efforts(
     params: EffortParams = DEFAULT_PARAMS,
     block_offsets: int = DEFAULT_BLOCK_OFFSETS,
 ) -> DataFrame:
-    """Efforts as the arrival-order worker publishes them, re-publications included."""
+    """Efforts as arrival-order processing publishes them, re-publications included."""
     kept = accelerating_ticks(ticks, params).withColumn("ms", epoch_ms("event_time"))
     timed = with_stream_time(kept.select("key", "partition", "offset", "ms", "event_time",
                                          "velocity", "acceleration", "player_id", "team_id",

@@ -404,9 +404,9 @@ FROM ({DETECT_EFFORTS_SQL}) e GROUP BY ALL"""
 
 
 def arrival_order_efforts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Efforts as the arrival-order worker published them from the tick log.
+    """Efforts as arrival-order processing of the tick log publishes them.
 
-    Keeps that worker's per-partition stream time, lost counts on merges,
+    Keeps its per-partition stream time, lost counts on merges,
     last-arrived ids and re-published sessions; see operators.arrival_order.
     """
     return arrival_order_efforts(read_ticks(spark, tables_dir))
