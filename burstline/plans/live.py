@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from burstline.params import DEFAULT_PARAMS, EffortParams
 from burstline.schemas import SESSION_COLUMNS, TICK_SCHEMA
 from burstline.plans import reference_sql as rs
-from burstline.plans.records import registry_of
+from burstline.plans.records import STAGED_RECORD_SCHEMA, read_stage, registry_of
 from burstline.sources import records as rec
 from burstline.sources.tables import run_dir
 from burstline.streaming import live
@@ -88,7 +88,7 @@ def stage_record_stream(spark: SparkSession, records: DataFrame, registry: dict,
     """
     decoded = rec.decode_tick_records(records, registry).select(*STAGED_RECORD_COLUMNS)
     live.run_available(decoded, out_dir, partition_by=["reason"])
-    return spark.read.parquet(f"{out_dir}/table")
+    return read_stage(spark, f"{out_dir}/table")
 
 
 def detect_efforts_from_records_stream_job(
@@ -102,9 +102,9 @@ def detect_efforts_from_records_stream_job(
     """
     out_dir = run_dir(spark, "live", "records")
     records = record_stream(spark, file_source(tables_dir, "tick_records"))
-    staged = stage_record_stream(spark, records, registry_of(spark, tables_dir), f"{out_dir}/stage")
+    stage_record_stream(spark, records, registry_of(spark, tables_dir), f"{out_dir}/stage")
     ticks = (
-        spark.readStream.schema(staged.schema)
+        spark.readStream.schema(STAGED_RECORD_SCHEMA)
         .parquet(f"{out_dir}/stage/table")
         .where(F.col("reason").isNull())
         .select(*rec.TICK_COLUMNS)
