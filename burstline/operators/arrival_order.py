@@ -99,31 +99,15 @@ def with_chain(kept: DataFrame, params: EffortParams = DEFAULT_PARAMS) -> DataFr
     """Adds chain_start: the first event time of the tick's chain.
 
     Chains are the event-time sessions of all kept ticks of one key and log
-    partition, late or not. Ticks are matched to their chain through the
-    one-minute buckets the chain covers, an equi-join on (key, partition,
-    bucket).
+    partition, late or not.
     """
-    bucket_ms = ses.DEFAULT_BUCKET_MS
-    grouped = kept.withColumn("record_key", F.col("key")).withColumn(
+    by_partition = kept.withColumn("record_key", F.col("key")).withColumn(
         "key", F.concat_ws("/", F.col("partition").cast("string"), F.col("record_key"))
     )
-    chains = ses.sessionize(grouped.select("key", "event_time", "velocity", "acceleration",
-                                           "player_id", "team_id", "match_id"), params)
-    start = epoch_ms("session_start")
-    end = epoch_ms("session_end")
-    covered = chains.select(
-        "key",
-        start.alias("chain_start"),
-        end.alias("chain_end"),
-        F.explode(
-            F.sequence(F.floor(start / bucket_ms), F.floor(end / bucket_ms))
-        ).alias("bucket"),
-    )
-    ticks = grouped.withColumn("bucket", F.floor(F.col("ms") / bucket_ms))
     return (
-        ticks.join(covered, ["key", "bucket"])
-        .where((F.col("ms") >= F.col("chain_start")) & (F.col("ms") <= F.col("chain_end")))
-        .drop("bucket", "chain_end", "key")
+        ses.with_session_start(by_partition, params)
+        .withColumn("chain_start", epoch_ms("session_start"))
+        .drop("session_start", "key")
         .withColumnRenamed("record_key", "key")
     )
 

@@ -148,6 +148,36 @@ def sessionize(
     ).drop("stitch")
 
 
+def with_session_start(
+    kept: DataFrame,
+    params: EffortParams = DEFAULT_PARAMS,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Adds session_start to every kept tick: the first event time of its session.
+
+    Sessions are matched to their ticks through the time buckets a session
+    covers, an equi-join on (key, bucket) plus a range check, so a hot key's
+    ticks spread over its buckets and a session is repeated only once per
+    bucket it spans.
+    """
+    width = F.lit(int(bucket_ms))
+    start, end = epoch_ms("session_start"), epoch_ms("session_end")
+    covered = sessionize(kept, params, bucket_ms).select(
+        "key",
+        "session_start",
+        start.alias("_start_ms"),
+        end.alias("_end_ms"),
+        F.explode(F.sequence(F.floor(start / width), F.floor(end / width))).alias("_bucket"),
+    )
+    ms = epoch_ms("event_time")
+    ticks = kept.withColumn("_ms", ms).withColumn("_bucket", F.floor(ms / width))
+    return (
+        ticks.join(covered, ["key", "_bucket"])
+        .where((F.col("_ms") >= F.col("_start_ms")) & (F.col("_ms") <= F.col("_end_ms")))
+        .drop("_bucket", "_ms", "_start_ms", "_end_ms")
+    )
+
+
 def with_session_length(sessions: DataFrame) -> DataFrame:
     """Adds session_length_ms: last minus first event time, 0 for a lone tick."""
     return sessions.withColumn(

@@ -8,7 +8,7 @@ rerun replaces the table and the result is cut from the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -400,6 +400,61 @@ EFFORT_LOAD_BY_WEEK_SQL = f"""SELECT CAST(to_timestamp(0) + to_days(
 FROM ({DETECT_EFFORTS_SQL}) e GROUP BY ALL"""
 
 
+def effort_distance(ticks: DataFrame, params: EffortParams = DEFAULT_PARAMS) -> DataFrame:
+    """Approximate distance of each effort: speed integrated over its kept ticks.
+
+    Between consecutive kept ticks the speed is taken as the mean of their
+    two speeds (trapezoid rule); ticks at the same instant add nothing. The
+    window runs per session, so a hot key spreads over its sessions.
+    Distance in metres and mean speed in m/s are rounded to the millimetre.
+    """
+    kept = tk.accelerating_ticks(ticks, params).select(
+        "key", "event_time", "velocity", "acceleration", "player_id", "team_id", "match_id"
+    )
+    tagged = ses.with_session_start(kept, params)
+    order = Window.partitionBy("key", "session_start").orderBy("event_time", "velocity")
+    ms = epoch_ms("event_time")
+    step = (F.col("velocity") + F.lag("velocity").over(order)) / F.lit(2.0) * (
+        (ms - F.lag(ms).over(order)) / F.lit(1000.0)
+    )
+    per_session = tagged.withColumn("step", step).groupBy("key", "session_start").agg(
+        F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("tick_count"),
+        F.coalesce(F.sum("step"), F.lit(0.0)).alias("distance"),
+    )
+    length = epoch_ms("session_end") - epoch_ms("session_start")
+    return per_session.where(length > F.lit(int(params.min_length_ms))).select(
+        "key",
+        iso_utc(epoch_ms("session_start")).alias("session_start_ts"),
+        length.alias("session_length_ms"),
+        "tick_count",
+        F.round("distance", 3).alias("distance_m"),
+        F.round(F.col("distance") / (length / F.lit(1000.0)), 3).alias("mean_speed"),
+    )
+
+
+def effort_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance and mean speed of every effort in the tick history."""
+    return effort_distance(read_ticks(spark, tables_dir))
+
+
+EFFORT_DISTANCE_SQL = f"""WITH {rs.kept_ticks_cte()},
+{rs.sessions_cte()},
+steps AS (
+  SELECT key, sid,
+         (velocity + lag(velocity) OVER w) / CAST(2.0 AS DOUBLE)
+           * ((ms - lag(ms) OVER w) / CAST(1000.0 AS DOUBLE)) AS step
+  FROM numbered
+  WINDOW w AS (PARTITION BY key, sid ORDER BY ms, velocity)
+),
+dist AS (SELECT key, sid, coalesce(sum(step), CAST(0.0 AS DOUBLE)) AS d FROM steps GROUP BY key, sid)
+SELECT s.key, {rs.iso_text('s.start_ms')} AS session_start_ts, s.end_ms - s.start_ms AS session_length_ms,
+       s.tick_count, round(d.d, 3) AS distance_m,
+       round(d.d / ((s.end_ms - s.start_ms) / CAST(1000.0 AS DOUBLE)), 3) AS mean_speed
+FROM sessions s JOIN dist d ON s.key = d.key AND s.sid = d.sid
+WHERE s.end_ms - s.start_ms > 1000"""
+
+
 # ---------------------------------------------------------------- arrival order
 
 

@@ -33,6 +33,7 @@ CASES = [
     ("classify_efforts", batch.classify_efforts_job, batch.CLASSIFY_EFFORTS_SQL),
     ("effort_counts", batch.effort_counts_job, batch.EFFORT_COUNTS_SQL),
     ("effort_load_by_week", batch.effort_load_by_week_job, batch.EFFORT_LOAD_BY_WEEK_SQL),
+    ("effort_distance", batch.effort_distance_job, batch.EFFORT_DISTANCE_SQL),
 ]
 
 
