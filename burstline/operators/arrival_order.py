@@ -9,9 +9,9 @@ compared:
 
 - Stream time is per log partition: the latest event time among the kept
   ticks that partition has delivered so far.
-- A tick is dropped as late when the session it would form or join ends
-  more than ``grace_ms`` before the stream time; an old tick inside an open
-  session still counts.
+- A tick is dropped as late only when the session it would form or join
+  could already have closed: its end + gap + grace lies before the stream
+  time. An old tick inside an open session still counts.
 - Joining a tick to stored sessions keeps only the count of the stored
   session that ends last (plus one for the tick): the counts of the other
   merged sessions are lost.
@@ -19,8 +19,9 @@ compared:
   latest in event time.
 
 A session is published when stream time reaches its end + gap + grace, with
-the value it holds then. A tick exactly one gap after a published session
-can still join it, and the grown session is published again.
+the value it holds then. Published sessions stay in the store, so a tick
+within one gap of a published session that is not late joins it, and the
+grown session is published again.
 
 Nothing here is global. Stream time before each tick is a prefix maximum
 over the partition, computed from block maxima and a running maximum within
@@ -142,7 +143,7 @@ def replay_chain(rows: pd.DataFrame, params: EffortParams = DEFAULT_PARAMS) -> l
         )
         start = min([t] + [s[0] for s in near])
         end = max([t] + [s[1] for s in near])
-        if end < stream_time - grace:
+        if end + close_after < stream_time:
             continue
         value = {
             "v_min": float(r.velocity),
@@ -215,23 +216,37 @@ def _replay_batches(params: EffortParams):
     return run
 
 
-def arrival_order_efforts(
+def arrival_order_sessions(
     ticks: DataFrame,
     params: EffortParams = DEFAULT_PARAMS,
     block_offsets: int = DEFAULT_BLOCK_OFFSETS,
 ) -> DataFrame:
-    """Efforts as arrival-order processing publishes them, re-publications included."""
+    """Every session publication of arrival-order processing, before the duration filter.
+
+    Returns PUBLISHED_SCHEMA: the record key, log partition, the aggregate
+    as published (ts_ms and ids of the last-arrived tick) and the session
+    bounds in epoch milliseconds.
+    """
     kept = accelerating_ticks(ticks, params).withColumn("ms", epoch_ms("event_time"))
     timed = with_stream_time(kept.select("key", "partition", "offset", "ms", "event_time",
                                          "velocity", "acceleration", "player_id", "team_id",
                                          "match_id"), block_offsets)
     chained = with_chain(timed, params)
-    published = (
+    return (
         chained.select(*CHAIN_KEY, *[c for c in CHAIN_COLUMNS if c != "partition"])
         .repartition(*CHAIN_KEY)
         .sortWithinPartitions(*CHAIN_KEY, "offset")
         .mapInPandas(_replay_batches(params), PUBLISHED_SCHEMA)
     )
+
+
+def arrival_order_efforts(
+    ticks: DataFrame,
+    params: EffortParams = DEFAULT_PARAMS,
+    block_offsets: int = DEFAULT_BLOCK_OFFSETS,
+) -> DataFrame:
+    """Efforts as arrival-order processing publishes them, re-publications included."""
+    published = arrival_order_sessions(ticks, params, block_offsets)
     length = F.col("end_ms") - F.col("start_ms")
     efforts = published.where(length > F.lit(int(params.min_length_ms))).select(
         "key",

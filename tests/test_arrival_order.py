@@ -41,7 +41,7 @@ def brute_force(kept: pd.DataFrame) -> list[tuple]:
             )
             start = min([t] + [w[0] for w in near])
             end = max([t] + [w[1] for w in near])
-            if end < stream_time - GRACE:
+            if end + GAP + GRACE < stream_time:
                 continue
             count = store[near[-1]][0] if near else 0
             vs = [r.velocity] + [store[w][1] for w in near] + [store[w][2] for w in near]
