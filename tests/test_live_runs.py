@@ -58,3 +58,32 @@ def test_sessions_resume_and_late_ticks_are_named(spark):
     ]
     # Watermark in the third run: 30 s - 10 s grace; 100 ms + 1 s gap is below it.
     assert [(r.partition, r.offset) for r in late.collect()] == [(0, 6)]
+
+
+def test_replayed_micro_batch_writes_no_effort_twice(spark):
+    import os
+
+    work = tempfile.mkdtemp(prefix="live-")
+    # Made-up efforts of three keys, one file each, read one file per micro-batch.
+    deliveries = [
+        [("a", t) for t in range(0, 1600, 100)],
+        [("b", t) for t in range(5000, 6600, 100)],
+        [("c", t) for t in range(9000, 10600, 100)] + [("z", 60_000)],
+    ]
+    offset = 0
+    for i, rows in enumerate(deliveries):
+        write(ticks(rows, offset), f"{work}/in", f"part-{i}.parquet")
+        offset += len(rows)
+    out = f"{work}/efforts"
+    first = live.run_live_efforts(spark, tick_stream(spark, f"{work}/in", max_files_per_trigger=1), out)
+    assert sorted(r.key for r in first.collect()) == ["a", "b", "c"]
+    # A failure after the sink wrote its last batch but before the batch was
+    # committed: the commit marker is missing, so the restart replays it.
+    commits = f"{out}/_checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    again = live.run_live_efforts(spark, tick_stream(spark, f"{work}/in", max_files_per_trigger=1), out)
+    assert os.path.exists(f"{commits}/{last}")  # the batch ran again
+    assert sorted(r.key for r in again.collect()) == ["a", "b", "c"]
