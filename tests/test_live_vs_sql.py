@@ -36,3 +36,29 @@ def test_record_stream_gives_the_closed_efforts_of_decoded_ticks(spark, sf):
     con.register("decoded", decoded)
     con.execute("CREATE VIEW ticks AS SELECT * EXCLUDE (ts), CAST(ts AS TIMESTAMPTZ) AS ts FROM decoded")
     assert_same(got, con, rs.efforts_sql(only_closed=True))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_stream_equals_batch_after_a_flush_tick(spark, sf, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from burstline.plans import batch
+    from burstline.schemas import TICK_SCHEMA
+    from burstline.streaming import live as stream_live
+    from burstline.streaming.sources import file_source, tick_stream
+
+    tables = data_dir(sf)
+    latest = spark.read.parquet(f"{tables}/ticks.parquet").agg(F.max("ts")).first()[0]
+    # One made-up kept tick of its own key, a day after the last tick: it closes every session.
+    flush = [("flush", latest + dt.timedelta(days=1), "1", "A", "m", 3.0, 1.0, 0, -1, latest)]
+    spark.createDataFrame(flush, TICK_SCHEMA).write.parquet(str(tmp_path / "flush"))
+    ticks = tick_stream(spark, file_source(tables, "ticks")).unionByName(
+        tick_stream(spark, str(tmp_path / "flush"))
+    )
+    got = stream_live.run_live_efforts(spark, ticks, str(tmp_path / "out"))
+    want = batch.efforts_of(spark, tables)
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
+    assert got.count() > 0
