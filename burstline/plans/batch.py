@@ -455,6 +455,41 @@ FROM sessions s JOIN dist d ON s.key = d.key AND s.sid = d.sid
 WHERE s.end_ms - s.start_ms > 1000"""
 
 
+def effort_distance_by_match(ticks: DataFrame, params: EffortParams = DEFAULT_PARAMS) -> DataFrame:
+    """Efforts, effort distance and effort time per match, team, player and effort type.
+
+    Distances come from effort_distance and are joined to the labelled
+    efforts by session (key and start); sums are rounded to the millimetre.
+    """
+    labels = eff.detect_efforts(ticks, params).select(
+        "key", "session_start_ts", "match_id", "team_id", "player_id", "type"
+    )
+    distances = effort_distance(ticks, params).select(
+        "key", "session_start_ts", "session_length_ms", "distance_m"
+    )
+    return (
+        labels.join(distances, ["key", "session_start_ts"])
+        .groupBy("match_id", "team_id", "player_id", "type")
+        .agg(
+            F.count(F.lit(1)).alias("efforts"),
+            F.round(F.sum("distance_m"), 3).alias("distance_m"),
+            F.sum("session_length_ms").alias("effort_ms"),
+        )
+    )
+
+
+def effort_distance_by_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effort distance per match, team, player and effort type over the tick history."""
+    return effort_distance_by_match(read_ticks(spark, tables_dir))
+
+
+EFFORT_DISTANCE_BY_MATCH_SQL = f"""SELECT e.match_id, e.team_id, e.player_id, e.type, count(*) AS efforts,
+       round(sum(d.distance_m), 3) AS distance_m, sum(d.session_length_ms) AS effort_ms
+FROM ({DETECT_EFFORTS_SQL}) e
+JOIN ({EFFORT_DISTANCE_SQL}) d ON e.key = d.key AND e.session_start_ts = d.session_start_ts
+GROUP BY e.match_id, e.team_id, e.player_id, e.type"""
+
+
 # ---------------------------------------------------------------- arrival order
 
 

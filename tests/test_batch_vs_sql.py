@@ -34,6 +34,7 @@ CASES = [
     ("effort_counts", batch.effort_counts_job, batch.EFFORT_COUNTS_SQL),
     ("effort_load_by_week", batch.effort_load_by_week_job, batch.EFFORT_LOAD_BY_WEEK_SQL),
     ("effort_distance", batch.effort_distance_job, batch.EFFORT_DISTANCE_SQL),
+    ("effort_distance_by_match", batch.effort_distance_by_match_job, batch.EFFORT_DISTANCE_BY_MATCH_SQL),
 ]
 
 
