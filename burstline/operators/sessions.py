@@ -21,7 +21,7 @@ bucket width, not by its number of ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstline.functions.timefmt import epoch_ms
@@ -204,6 +204,10 @@ def merge_partial_sessions_bucketed(
     group per key, the rest pass through in groups of their own. At most one
     session per bucket reaches past the bucket's end, so the shared group of
     a key is bounded by its time span over the bucket width.
+
+    The reach into later buckets travels as marker rows in the same shuffle
+    as the sessions, so the input is computed once rather than joined to
+    itself.
     """
     gap = int(gap_ms)
     width = F.lit(int(bucket_ms))
@@ -211,21 +215,23 @@ def merge_partial_sessions_bucketed(
         partials.withColumn("bucket", F.floor(epoch_ms("session_start") / width)), gap, by=["bucket"]
     ).withColumn("reach", epoch_ms("session_end") + F.lit(gap))
     bucket_end = (F.col("bucket") + 1) * width
-    incoming = (
-        level1.where(F.col("reach") >= bucket_end)
-        .select(
-            "key",
-            F.explode(F.sequence(F.col("bucket") + 1, F.floor(F.col("reach") / width))).alias("bucket"),
-            "reach",
-        )
-        .groupBy("key", "bucket")
-        .agg(F.max("reach").alias("incoming"))
-    )
+    # Each session appears once in its own bucket (null marker) and once as a
+    # marker in every later bucket it reaches.
+    reached = F.when(
+        F.col("reach") >= bucket_end, F.sequence(F.col("bucket") + 1, F.floor(F.col("reach") / width))
+    ).otherwise(F.array().cast("array<bigint>"))
+    rows = level1.select(
+        "*", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), reached)).alias("marker")
+    ).withColumn("target", F.coalesce("marker", "bucket"))
+    in_target = Window.partitionBy("key", "target")
+    incoming = F.max(F.when(F.col("marker").isNotNull(), F.col("reach"))).over(in_target)
+    tagged = rows.withColumn("incoming", incoming).where(F.col("marker").isNull())
     edge = (F.col("reach") >= bucket_end) | (epoch_ms("session_start") <= F.col("incoming"))
     stitch = F.when(edge, F.lit(None).cast("long")).otherwise(epoch_ms("session_start"))
-    tagged = level1.join(incoming, ["key", "bucket"], "left").withColumn("stitch", stitch)
     return merge_partial_sessions(
-        tagged.drop("bucket", "reach", "incoming"), gap, by=["stitch"]
+        tagged.withColumn("stitch", stitch).drop("bucket", "reach", "marker", "target", "incoming"),
+        gap,
+        by=["stitch"],
     ).drop("stitch")
 
 

@@ -490,6 +490,85 @@ JOIN ({EFFORT_DISTANCE_SQL}) d ON e.key = d.key AND e.session_start_ts = d.sessi
 GROUP BY e.match_id, e.team_id, e.player_id, e.type"""
 
 
+# Sprints at most this far apart (end to next start) form one bout.
+BOUT_GAP_MS = 30_000
+MIN_BOUT_SPRINTS = 3
+
+
+def repeated_sprint_bouts(
+    ticks: DataFrame,
+    params: EffortParams = DEFAULT_PARAMS,
+    gap_ms: int = BOUT_GAP_MS,
+    min_sprints: int = MIN_BOUT_SPRINTS,
+) -> DataFrame:
+    """Runs of at least ``min_sprints`` sprints of a key, each within ``gap_ms`` of the last.
+
+    A sprint joins a bout when it starts at most ``gap_ms`` after the end of
+    the bout so far. Sprints are taken as partial sessions (one count each)
+    and combined with the bucketed partial-session merge, so a key with many
+    sprints never sits in one task. Bout bounds are the first sprint's start
+    and the last sprint's end; match and player come from the bout's latest
+    tick.
+    """
+    kept = tk.accelerating_ticks(ticks, params)
+    efforts = ses.min_duration(ses.sessionize(kept, params), params)
+    sprints = eff.score(efforts, params).where(F.col("type") == "SPRINT").select(
+        "key",
+        "session_start",
+        "session_end",
+        F.lit(1).cast("long").alias("tick_count"),
+        "v_min",
+        "v_max",
+        "a_min",
+        "a_max",
+        "last",
+    )
+    bouts = ses.merge_partial_sessions_bucketed(sprints, gap_ms, bucket_ms=10 * int(gap_ms))
+    return bouts.where(F.col("tick_count") >= F.lit(int(min_sprints))).select(
+        "key",
+        F.col("last.match_id").alias("match_id"),
+        F.col("last.player_id").alias("player_id"),
+        iso_utc(epoch_ms("session_start")).alias("bout_start_ts"),
+        iso_utc(epoch_ms("session_end")).alias("bout_end_ts"),
+        F.col("tick_count").alias("sprints"),
+        (epoch_ms("session_end") - epoch_ms("session_start")).alias("bout_length_ms"),
+        "v_max",
+    )
+
+
+def repeated_sprint_bouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated-sprint bouts of every key over the tick history."""
+    return repeated_sprint_bouts(read_ticks(spark, tables_dir))
+
+
+REPEATED_SPRINT_BOUTS_SQL = f"""WITH e AS ({DETECT_EFFORTS_SQL}),
+sprints AS (
+  SELECT key, ts, player_id, team_id, match_id, v_max,
+         epoch_ms(CAST(session_start_ts AS TIMESTAMPTZ)) AS s_ms,
+         epoch_ms(CAST(session_end_ts AS TIMESTAMPTZ)) AS e_ms
+  FROM e WHERE type = 'SPRINT'
+),
+marked AS (
+  SELECT *, CASE WHEN s_ms - max(e_ms) OVER (PARTITION BY key ORDER BY s_ms
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) <= {BOUT_GAP_MS}
+            THEN 0 ELSE 1 END AS brk
+  FROM sprints
+),
+numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY key ORDER BY s_ms ROWS UNBOUNDED PRECEDING) AS bout
+  FROM marked
+),
+bouts AS (
+  SELECT key, bout, min(s_ms) AS b_start, max(e_ms) AS b_end, count(*) AS sprints, max(v_max) AS v_max,
+         arg_max(match_id, (ts, player_id, team_id, match_id)) AS match_id,
+         arg_max(player_id, (ts, player_id, team_id, match_id)) AS player_id
+  FROM numbered GROUP BY key, bout
+)
+SELECT key, match_id, player_id, {rs.iso_text('b_start')} AS bout_start_ts, {rs.iso_text('b_end')} AS bout_end_ts,
+       sprints, b_end - b_start AS bout_length_ms, v_max
+FROM bouts WHERE sprints >= {MIN_BOUT_SPRINTS}"""
+
+
 # ---------------------------------------------------------------- arrival order
 
 
