@@ -29,10 +29,19 @@ def pieces(batch: pa.RecordBatch, column: int, limit: int = 4 << 20) -> Iterator
         at = end
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n + 1, base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+    """The powers 0 to n of a base; those for a usual piece of text are kept."""
+    powers = _POWERS.get(base)
+    if powers is None or len(powers) <= n:
+        powers = np.full(max(n, 1 << 20) + 1, base, np.uint64)
+        powers[0] = 1
+        powers = np.multiply.accumulate(powers)
+        if n <= 8 << 20:
+            _POWERS[base] = powers
+    return powers[: n + 1]
 
 
 def _prefix(values: np.ndarray, base: int) -> np.ndarray:
