@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from burstline.llm.common import checkpointed
 from burstline.llm.token_ids import TokenIds
@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     schema = StructType([rows.schema[0]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long")
     arrow_fields = [pa.field("piece", pa.int32()), *(pa.field(n, pa.int64()) for n in ("start", "length", "ids_crc32"))]
     if with_ids:
-        schema, arrow_fields = schema.add("ids", "array<int>"), [*arrow_fields, pa.field("ids", pa.list_(pa.int32()))]
+        schema, arrow_fields = schema.add("ids", ArrayType(IntegerType())), [*arrow_fields, pa.field("ids", pa.list_(pa.int32()))]
     names = schema.names
     return rows.mapInArrow(run, schema)
 

@@ -34,6 +34,8 @@ class TokenIds:
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in source.get_vocab(with_added_tokens=False).items() if t not in special}
         self._encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._known: dict[str, bytes] = {}
+        #: One more than the largest id.
+        self.size = 1 + max(source.get_vocab().values())
 
     def encode(self, text: str | None) -> np.ndarray:
         known, words = self._known, WORD.findall(text or "")
