@@ -120,16 +120,23 @@ def merge_partial_sessions(
     )
 
 
+def bucket_width(gap_ms: int) -> int:
+    """The width of the time buckets that sessions with this gap are built in."""
+    return max(DEFAULT_BUCKET_MS, 10 * int(gap_ms))
+
+
 def sessionize(
     kept: DataFrame,
     params: EffortParams = DEFAULT_PARAMS,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Sessions of kept ticks (batch), every session including lone ticks.
 
     Returns key, session_start, session_end, tick_count, v_min, v_max, a_min,
     a_max and ``last``, the latest tick's (ts, player_id, team_id, match_id).
+    Time buckets are a minute long, or longer for gaps that need it.
     """
+    bucket_ms = bucket_ms or bucket_width(params.gap_ms)
     if bucket_ms <= 2 * params.gap_ms:
         raise ValueError("bucket_ms must be more than twice the gap")
     bucket = F.floor(epoch_ms("event_time") / F.lit(int(bucket_ms)))
@@ -151,7 +158,7 @@ def sessionize(
 def with_session_start(
     kept: DataFrame,
     params: EffortParams = DEFAULT_PARAMS,
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """Adds session_start to every kept tick: the first event time of its session.
 
@@ -160,6 +167,7 @@ def with_session_start(
     ticks spread over its buckets and a session is repeated only once per
     bucket it spans.
     """
+    bucket_ms = bucket_ms or bucket_width(params.gap_ms)
     width = F.lit(int(bucket_ms))
     start, end = epoch_ms("session_start"), epoch_ms("session_end")
     covered = sessionize(kept, params, bucket_ms).select(
@@ -193,7 +201,7 @@ def min_duration(sessions: DataFrame, params: EffortParams = DEFAULT_PARAMS) ->
 
 
 def merge_partial_sessions_bucketed(
-    partials: DataFrame, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS
+    partials: DataFrame, gap_ms: int, bucket_ms: int | None = None
 ) -> DataFrame:
     """Merges partial sessions per key without putting a key's sessions in one group.
 
@@ -210,7 +218,7 @@ def merge_partial_sessions_bucketed(
     itself.
     """
     gap = int(gap_ms)
-    width = F.lit(int(bucket_ms))
+    width = F.lit(int(bucket_ms or bucket_width(gap_ms)))
     level1 = merge_partial_sessions(
         partials.withColumn("bucket", F.floor(epoch_ms("session_start") / width)), gap, by=["bucket"]
     ).withColumn("reach", epoch_ms("session_end") + F.lit(gap))

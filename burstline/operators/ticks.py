@@ -46,10 +46,14 @@ def is_valid(key: str = "key", ts: str = "ts", player_id: str = "player_id") ->
 
 def quarantine_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks that fail validation: partition, offset and the first reason."""
-    return (
-        ticks.select("partition", "offset", invalid_reason().alias("reason"))
-        .where(F.col("reason").isNotNull())
+    # Plain comparisons, which reach the scan; the reason of each tick follows.
+    invalid = (
+        F.col("key").isNull()
+        | F.col("ts").isNull()
+        | (F.col("ts") < F.lit(EPOCH))
+        | F.col("player_id").isNull()
     )
+    return ticks.where(invalid).select("partition", "offset", invalid_reason().alias("reason"))
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:

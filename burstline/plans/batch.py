@@ -21,7 +21,7 @@ from burstline.operators import ticks as tk
 from burstline.params import DEFAULT_PARAMS, EffortParams
 from burstline.plans import reference_sql as rs
 from burstline.sources.tables import (
-    job_dir,
+    run_dir,
     read_partitioned,
     read_ticks,
     write_effort_table,
@@ -64,7 +64,7 @@ def detect_efforts_job(
 
     The table is partitioned by match and replaced on every run.
     """
-    out_dir = out_dir or job_dir(spark, "efforts", "detect_efforts")
+    out_dir = out_dir or run_dir(spark, "efforts", "detect_efforts")
     return write_effort_table(efforts_of(spark, tables_dir, params), out_dir)
 
 
@@ -77,7 +77,7 @@ def detect_efforts_custom_params_job(spark: SparkSession, tables_dir: str) -> Da
         spark,
         tables_dir,
         CUSTOM_PARAMS,
-        out_dir=job_dir(spark, "efforts", "detect_efforts_custom_params"),
+        out_dir=run_dir(spark, "efforts", "detect_efforts_custom_params"),
     )
 
 
@@ -186,7 +186,7 @@ def land_ticks_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Lands validated ticks as a table partitioned by match, ready for replay."""
-    out_dir = out_dir or job_dir(spark, "landed_ticks")
+    out_dir = out_dir or run_dir(spark, "landed_ticks")
     landed = land_ticks(read_ticks(spark, tables_dir))
     schema = StructType([StructField(f.name, f.dataType) for f in landed.schema.fields])
     write_partitioned(landed, out_dir)

@@ -7,17 +7,14 @@ def recommended_conf() -> dict[str, str]:
     """Settings for an application running burstline jobs.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed ones
-    and rebalances table writes. Live session windows merge the sessions of
-    each input partition before the shuffle, so a hot key sends partial
-    sessions rather than every tick. RocksDB keeps streaming state off the
-    heap, and the UTC session time zone only affects how timestamps display.
+    and rebalances table writes. RocksDB keeps streaming state off the heap, and
+    the UTC session time zone only affects how timestamps display.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

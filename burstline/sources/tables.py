@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from burstline.schemas import EFFORT_COLUMNS, EFFORT_SCHEMA, TICK_SCHEMA
@@ -40,27 +41,27 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable output folder of a job under the work root; reruns reuse it."""
-    return "/".join([work_root(spark), "burstline", *parts])
-
-
 def run_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder for one run of a job under the work root."""
+    """A fresh folder for one run of a job under the work root, so no run replaces what another one returned."""
     return "/".join([work_root(spark), "burstline", *parts, uuid.uuid4().hex])
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "match_id") -> None:
-    """Writes a table partitioned by one column, replacing what a previous run wrote.
+    """Writes a table partitioned by the values of one column, replacing what ``path`` held.
+
+    The folders are named by a copy of the column (``<column>_partition``),
+    because folder names can't tell empty text from null; the column itself
+    stays in the files as it is. Filter on the copy to skip folders.
 
     The rebalance hint lets adaptive execution split a hot partition value
     (a season-long training feed) over several writers and coalesce small
     ones, so files stay near the advisory size.
     """
     (
-        df.hint("rebalance", partition_col)
+        df.withColumn(f"{partition_col}_partition", F.col(partition_col))
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
-        .partitionBy(partition_col)
+        .partitionBy(f"{partition_col}_partition")
         .parquet(path)
     )
 

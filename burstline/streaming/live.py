@@ -14,10 +14,10 @@ the same checkpoint continues the open sessions from the state store; the
 file sink's commit log writes each micro-batch's rows once even when a batch
 is replayed after a failure.
 
-A hot key keeps its open sessions in one state partition, but
-``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``
-merges each input partition's ticks into partial sessions before the
-shuffle, so that partition receives sessions rather than ticks.
+A hot key keeps its open sessions in one state partition. Leave
+``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition`` off:
+it merges ticks before Spark looks for late ones, so a late tick could join a
+session through an on-time tick of the same file.
 """
 
 from __future__ import annotations
@@ -123,7 +123,8 @@ def run_live_efforts(
 
     The table is partitioned by match like the batch effort table.
     """
-    run_available(live_efforts(ticks, params), out_dir, partition_by=["match_id"])
+    efforts = live_efforts(ticks, params).withColumn("match_id_partition", F.col("match_id"))
+    run_available(efforts, out_dir, partition_by=["match_id_partition"])
     return read_sink(spark, out_dir, EFFORT_SCHEMA)
 
 
