@@ -15,6 +15,8 @@ from burstline.llm.spans import Words, pieces
 from burstline.sources.tables import read_table
 
 SPAN_SCHEMA = StructType().add("span_start", "integer").add("span_end", "integer").add("span_hash", "long")
+#: Tasks that share the copies of a very common span.
+PARTS = 64
 
 
 def _sentence_starts(words: Words) -> np.ndarray:
@@ -83,10 +85,17 @@ def repeated_spans(
     rows = docs.select(document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
     schema = StructType([*rows.select("key").schema, *SPAN_SCHEMA])
     spans = rows.mapInArrow(run, schema)
-    shared = spans.groupBy("span_hash").agg(F.count("*").alias("n")).where("n > 1").select("span_hash")
-    shared = checkpointed(spans.join(shared, "span_hash").distinct())
-    first = shared.groupBy("span_hash").agg(F.min(F.struct("key", "span_start")).alias("first"))
-    repeats = shared.join(first, "span_hash").where(F.struct("key", "span_start") > F.col("first"))
+    counts = checkpointed(spans.groupBy("span_hash").agg(F.count("*").alias("n")).where("n > 1"))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Fewer than a thousand spans can each make up over a thousandth of all; their copies are joined in parts.
+    common = F.broadcast(counts.where(F.col("n") * 1000 > total).select("span_hash", F.lit(PARTS).alias("parts")))
+    in_parts = [rows.join(common, "span_hash", "left").withColumn("parts", F.coalesce("parts", F.lit(1))) for rows in (spans, counts)]
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    spans = in_parts[0].withColumn("part", F.pmod(F.xxhash64("key", "span_start"), "parts").cast("int"))
+    shared = checkpointed(spans.join(in_parts[1].select("span_hash", every_part), ["span_hash", "part"]).distinct())
+    first = shared.groupBy("span_hash", "parts").agg(F.min(F.struct("key", "span_start")).alias("first"))
+    first = first.select("span_hash", "first", every_part)
+    repeats = shared.join(first, ["span_hash", "part"]).where(F.struct("key", "span_start") > F.col("first"))
     # One document's repeated spans are sorted together; no group is larger than a document.
     in_order = Window.partitionBy("key").orderBy("span_start", "span_end")
     before = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
