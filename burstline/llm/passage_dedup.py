@@ -39,20 +39,21 @@ def _sentence_starts(words: Words) -> np.ndarray:
 
 
 def sentence_spans(texts: pa.Array, sentences: int, min_words: int) -> dict[str, np.ndarray]:
-    """From each sentence on, the shortest run of at least ``sentences`` sentences and ``min_words`` words.
+    """The shortest runs of at least ``sentences`` sentences and ``min_words`` words, from each sentence on and up to each sentence's end.
 
-    Gives each run's row, byte offsets in its text and hash. Runs that
-    the end of the text cuts short are left out.
+    Gives each run's row, byte offsets in its text and hash. Together the
+    runs inside a passage that is long enough cover all of its sentences.
     """
     words = Words(texts)
     starts = np.flatnonzero(_sentence_starts(words)[:-1])
-    bounds = np.concatenate((starts, [len(words)]))
-    last = words.first[words.row[starts] + 1] if len(starts) else starts
-    nth = np.minimum(np.arange(len(starts)) + sentences, len(starts))
-    longer = np.searchsorted(bounds, starts + min_words)
-    end = bounds[np.minimum(np.maximum(nth, longer), len(starts))]
-    fits = (end <= last) & (end - starts >= min_words) & (np.maximum(nth, longer) <= len(starts)) & (np.arange(len(starts)) + sentences <= len(starts))
-    first, end = starts[fits], end[fits]
+    bounds, each = np.concatenate((starts, [len(words)])), np.arange(len(starts))
+    after = np.maximum(each + sentences, np.searchsorted(bounds, starts + min_words))  # the bound where a sentence's run ends
+    before = np.minimum(each + 1 - sentences, np.searchsorted(bounds, bounds[1:] - min_words, "right") - 1)  # and where the run up to its end begins
+    runs = np.concatenate((np.stack((each, after), 1), np.stack((before, each + 1), 1)))
+    runs = runs[(runs[:, 0] >= 0) & (runs[:, 1] <= len(starts))]
+    runs = runs[words.row[bounds[runs[:, 0]]] == words.row[bounds[runs[:, 1]] - 1]]  # within one text
+    runs = np.unique(runs[:, 0] * (len(starts) + 1) + runs[:, 1])
+    first, end = (bounds[i] for i in np.divmod(runs, len(starts) + 1))
     row = words.row[first]
     return {
         "row": row,

@@ -72,3 +72,11 @@ def test_repeated_passage_goes_and_the_first_one_stays(spark):
     assert passage not in left[2] and words(11, 45)[:100] in left[2] and words(12, 45)[-100:] in left[2]
     assert passage_dedup.repeated_spans(documents(spark, [])).count() == 0
     assert passage_dedup.remove_repeated_spans(documents(spark, ODD)).count() == len(ODD)
+
+
+def test_short_last_sentence_of_a_copy_goes_too(spark):
+    passage = " ".join(words(i, 12).replace(".", "").capitalize() + "." for i in range(40, 44)) + " So it ends."
+    texts = [(1, passage), (2, passage), (3, words(15, 45) + ". " + passage + " " + words(16, 45))]
+    left = {r["doc_id"]: r["text"] for r in passage_dedup.remove_repeated_spans(documents(spark, texts)).collect()}
+    assert left[1] == passage and left[2] == ""
+    assert left[3].split() == (words(15, 45) + ". " + words(16, 45)).split()
