@@ -106,10 +106,15 @@ def repeated_spans(
     return merged.select("key", F.col("key.id").alias(doc_id), "span_start", "span_end", "first_id")
 
 
-def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sentences: int = 2, min_words: int = 20) -> DataFrame:
-    """The documents without their repeated spans; texts that have none, null ones included, stay as they are."""
+def split_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sentences: int = 2, min_words: int = 20) -> DataFrame:
+    """The documents without their repeated spans, which ``removed`` lists in order (null if there are none).
+
+    Each entry has ``span_start``, ``span_end`` and ``first_id``, as in
+    repeated_spans. Texts that have none, null ones included, stay as they
+    are. A column of ``docs`` named ``removed`` is replaced.
+    """
     spans = repeated_spans(docs, doc_id, text, sentences, min_words).groupBy("key")
-    spans = spans.agg(F.array_sort(F.collect_list(F.struct("span_start", "span_end"))).alias("_spans"))
+    spans = spans.agg(F.array_sort(F.collect_list(F.struct("span_start", "span_end", "first_id"))).alias("_spans"))
     spans = spans.select(F.col("key.id").alias("_span_id"), F.col("key.text_hash").alias("_span_hash"), "_spans")
     on = F.col(doc_id).eqNullSafe(F.col("_span_id")) & (document_key(doc_id, text)["text_hash"] == F.col("_span_hash"))
     content = F.encode(text, "UTF-8")
@@ -123,10 +128,17 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         ),
     )
     cleaned = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.decode(F.unhex(F.array_join(F.transform(kept, F.hex), "")), "UTF-8"))
-    joined = docs.join(spans, on, "left")
-    return joined.withColumn(text, cleaned).select(*docs.columns)
+    joined = docs.join(spans, on, "left").withColumn(text, cleaned)
+    return joined.select(*(c for c in docs.columns if c != "removed"), F.col("_spans").alias("removed"))
+
+
+def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sentences: int = 2, min_words: int = 20) -> DataFrame:
+    """The documents without their repeated spans, with the columns they had."""
+    rest = docs.select(*(F.col(c).alias("_removed" if c == "removed" else c) for c in docs.columns))
+    cleaned = split_repeated_spans(rest, doc_id, text, sentences, min_words)
+    return cleaned.select(*(F.col("_removed" if c == "removed" else c).alias(c) for c in docs.columns))
 
 
-def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every passage of a corpus that repeats an earlier one, with a document that keeps it."""
-    return repeated_spans(read_table(spark, tables_dir, "documents")).drop("key")
+def cleaned_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document of a corpus without the passages that repeat earlier ones, and where those were and still stand."""
+    return split_repeated_spans(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "removed")

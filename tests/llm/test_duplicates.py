@@ -80,3 +80,13 @@ def test_short_last_sentence_of_a_copy_goes_too(spark):
     left = {r["doc_id"]: r["text"] for r in passage_dedup.remove_repeated_spans(documents(spark, texts)).collect()}
     assert left[1] == passage and left[2] == ""
     assert left[3].split() == (words(15, 45) + ". " + words(16, 45)).split()
+
+
+def test_job_gives_every_document_without_its_repeats(spark, scratch_dir):
+    passage = words(17, 54)
+    texts = [(1, passage), (2, words(18, 45) + ". " + passage), (3, None)]
+    documents(spark, texts).write.parquet(scratch_dir + "/documents.parquet")
+    found = {r["doc_id"]: r for r in passage_dedup.cleaned_documents_job(spark, scratch_dir).collect()}
+    assert found[1]["text"] == passage and found[3]["text"] is None and found[1]["removed"] is None
+    assert found[2]["text"].strip() == words(18, 45) + "."
+    assert [tuple(s) for s in found[2]["removed"]] == [(len(texts[1][1]) - len(passage), len(texts[1][1]), 1)]
