@@ -27,27 +27,27 @@ from burstline.sources.tables import read_table
 Filling = tuple[tuple[int, ...], int]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc_id: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces only if longer than ``capacity``; the first piece takes the remainder."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenIds(tokenizer_file)
         for batch in batches:
-            rows, found = [], []
+            rows, found, cut = [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype(np.int32)
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)
-                    found.append((piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), *([ids[a:b].tolist()] if with_ids else [])))
-            columns = [pa.array(c, f.type) for c, f in zip(zip(*found), arrow_fields)]
+                    found.append((piece, a, b - a))
+                cut.append(ids)
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *columns], names)
+                piece, start, length = np.array(found, np.int64).T
+                ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(np.concatenate(cut)))
+                columns = [batch.column(0).take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), ids]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(doc_id), F.col(text).alias("_text"))
-    schema = StructType([rows.schema[0]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long")
-    arrow_fields = [pa.field("piece", pa.int32()), *(pa.field(n, pa.int64()) for n in ("start", "length", "ids_crc32"))]
-    if with_ids:
-        schema, arrow_fields = schema.add("ids", ArrayType(IntegerType())), [*arrow_fields, pa.field("ids", pa.list_(pa.int32()))]
+    schema = StructType([rows.schema[0]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", ArrayType(IntegerType()))
     names = schema.names
     return rows.mapInArrow(run, schema)
 
@@ -190,19 +190,31 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, buckets: int = 64) -> D
     return ranked.mapInArrow(run, StructType([pieces.schema[c] for c in kept]).add("sequence_id", "long").add("offset", "long"))
 
 
-def pack_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, doc_id: str = "doc_id", text: str = "text", with_ids: bool = False
-) -> DataFrame:
-    """The pieces of all documents with their places in the packed sequences.
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    """Adds ``ids_crc32``, the checksum of each piece's ids as little-endian 32-bit integers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            data, cuts = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+            sums = [zlib.crc32(data[a:b]) for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, pa.int64())], [*batch.schema.names, "ids_crc32"])
+
+    return pieces.mapInArrow(run, StructType([*pieces.schema]).add("ids_crc32", "long"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The pieces of all documents with their token ids and places in the packed sequences.
 
-    Columns: the id, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id``, ``offset``, and with ``with_ids`` the token ids. Null
-    and empty texts are one piece that holds ``end_id`` alone.
+    Columns: the id, ``piece``, ``start``, ``length``, ``ids``,
+    ``sequence_id`` and ``offset``. A sequence is the ids of its pieces in
+    the order of their offsets. Null and empty texts are one piece that holds
+    ``end_id`` alone.
     """
-    return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id, doc_id, text, with_ids), capacity)
+    return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id, doc_id, text), capacity)
 
 
 def packed_documents_job(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """The place of every document of a corpus in training sequences of 1024 tokens."""
+    """The place of every document of a corpus in training sequences of 1024 tokens, with a checksum of the ids that stand there."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file)
+    packed = _with_checksums(pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

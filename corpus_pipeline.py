@@ -37,7 +37,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places all documents in training sequences."""
+    """Places the token ids of all documents in training sequences."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies all stages to the documents table and returns the pieces with their places."""
+    """Applies all stages to the documents table and returns the pieces with their token ids and places."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = run_dir(spark, "corpus", name)

@@ -1,4 +1,5 @@
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -69,6 +70,22 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert (found["piece"] == 0).sum() == len(texts)
 
 
+def test_packed_pieces_hold_the_ids_of_their_documents(spark, scratch_dir):
+    from tokenizers import Tokenizer
+
+    import corpus_pipeline
+
+    texts = [(i, words(i, 40 * (i - 59))) for i in range(60, 75)] + [(80, None), (81, words(81, 2500))]
+    documents(spark, texts).write.parquet(scratch_dir + "/documents.parquet")
+    known = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    expected = {i: known.encode(t or "", add_special_tokens=False).ids + [2] for i, t in texts}
+    packed = corpus_pipeline.pack(spark, documents(spark, texts), scratch_dir).orderBy("doc_id", "piece").collect()
+    assert {i: sum((r["ids"] for r in packed if r["doc_id"] == i), []) for i, _ in texts} == expected
+    for r in packing.packed_documents_job(spark, scratch_dir).collect():
+        ids = expected[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert r["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 @pytest.mark.parametrize("lengths", [[], [10], [6, 6, 4, 4, 5, 5], [7, 5, 5, 3, 3, 3, 2, 2]])
 def test_plan_is_optimal_for_small_cases(lengths):
     plan = packing.plan_fillings(np.bincount(lengths, minlength=11), 10)
