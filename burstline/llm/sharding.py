@@ -131,6 +131,6 @@ def write_shards(docs: DataFrame, path: str, **options) -> None:
 
 def shard_assignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document of a corpus, for eight shards of near-equal bytes."""
-    docs = read_table(spark, tables_dir, "documents").withColumn("text_crc32", F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")))
-    placed = assign_shards(docs)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    placed = assign_shards(read_table(spark, tables_dir, "documents"))
+    text_crc32 = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32")  # of the text as it arrives in its shard
+    return placed.select("doc_id", "size", text_crc32, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

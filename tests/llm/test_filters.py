@@ -1,3 +1,5 @@
+import random
+
 from burstline.llm import decontamination, quality, toxicity
 from tests.llm.rows import ODD, documents, words
 
@@ -31,12 +33,30 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
 
 def test_both_ways_of_scoring_agree(spark):
     docs = documents(spark, [(i, t) for i, t in ODD if i is not None]).drop("perplexity")
-    scores = quality.gram_scores(quality.count_grams(docs, "text", docs["doc_id"] == 6))
+    scores = quality.gram_scores(quality.count_grams(docs, "text", docs["doc_id"] == 6)).cache()
+    model, unknown = quality.word_model(docs.where("doc_id = 6"), scores)
     sent, joined = (
-        sorted((r["doc_id"], round(r["perplexity"] or 0, 2)) for r in quality.score_documents(docs, scores, sent_grams=most).collect())
+        sorted((r["text_hash"], round(r["perplexity"], 2)) for r in quality.text_scores(docs, scores, model, unknown, common=most).collect())
         for most in (10**6, 0)
     )
-    assert sent == joined
+    assert sent == joined and len(sent) == 8
+
+
+def test_quality_rejects_proper_words_in_senseless_order(spark):
+    # Made-up prose in which every word has few successors, and the same words shuffled.
+    draw = random.Random(3)
+    vocabulary = sorted(set(words(1, 3000).lower().replace(".", "").split()))
+    after = {w: draw.sample(vocabulary, 3) for w in vocabulary}
+    texts = []
+    for i in range(200):
+        text = [draw.choice(vocabulary)]
+        while len(text) < 150:
+            text.append(draw.choice(after[text[-1]]))
+        texts.append((i, " ".join(text)))
+    shuffled = [(1000 + i, " ".join(draw.sample(t.split(), 150))) for i, t in texts[150:]]
+    trusted = spark.createDataFrame([(i,) for i in range(150)], "doc_id long")
+    judged = {r["doc_id"]: r["accepted"] for r in quality.quality_scores(documents(spark, texts + shuffled), trusted).collect()}
+    assert all(judged[i] for i, _ in texts) and not any(judged[i] for i, _ in shuffled)
 
 
 def test_toxicity_learns_words_from_examples(spark):
