@@ -60,6 +60,27 @@ def test_misspelt_acceleration_lands_as_acceleration(spark):
     assert rows == [(0, 0.5), (1, 1.5), (2, 2.5), (10, 0.5), (11, 1.5)]
 
 
+@pytest.mark.parametrize("column", [f.name for f in TICK_SCHEMA.fields])
+def test_file_without_a_declared_column_stops_the_query(spark, column):
+    work = tempfile.mkdtemp(prefix="src-")
+    write(tick_frame(3), f"{work}/in", "a.parquet")
+    write(tick_frame(2, offset0=10), f"{work}/lacking", "b.parquet")
+    table = pq.read_table(f"{work}/lacking/b.parquet").drop_columns([column])
+    pq.write_table(table, f"{work}/in/b.parquet")
+    with pytest.raises(StreamingQueryException, match=f"no column {column}"):
+        live.run_available(tick_stream(spark, f"{work}/in"), f"{work}/out")
+
+
+def test_columns_of_nulls_and_unknown_columns_are_no_mismatch(spark):
+    work = tempfile.mkdtemp(prefix="src-")
+    frame = tick_frame(2).assign(velocity=pd.Series([None, None], dtype="float64"), battery=[90, 91])
+    frame["acceleration"] = pd.Series([None, 1.0], dtype="float64")
+    write(frame, f"{work}/in", "a.parquet")
+    live.run_available(tick_stream(spark, f"{work}/in"), f"{work}/out")
+    got = sorted((r.offset, r.velocity, r.acceleration) for r in live.read_sink(spark, f"{work}/out", TICK_SCHEMA).collect())
+    assert got == [(0, None, None), (1, None, 1.0)]
+
+
 def test_file_that_does_not_fit_stops_the_query(spark):
     work = tempfile.mkdtemp(prefix="src-")
     bad = tick_frame(2)
