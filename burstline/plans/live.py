@@ -11,15 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from burstline.params import DEFAULT_PARAMS, EffortParams
 from burstline.schemas import SESSION_COLUMNS, TICK_SCHEMA
 from burstline.plans import reference_sql as rs
-from burstline.plans.records import STAGED_RECORD_SCHEMA, read_stage, registry_of
+from burstline.plans.records import STAGED_RECORD_SCHEMA, effort_schema, read_stage
 from burstline.sources import records as rec
-from burstline.sources.tables import run_dir
-from burstline.streaming import live
-from burstline.streaming.sources import file_source, record_stream, tick_stream
+from burstline.sources.tables import read_table, run_dir
+from burstline.streaming import ingest, live
+from burstline.streaming.sources import file_source, record_stream, registry_stream, tick_stream
+
+# Records of the effort log.
+PUBLISHED_SCHEMA = StructType([StructField("key", BinaryType()), StructField("value", BinaryType())])
 
 STAGED_RECORD_COLUMNS = [*rec.TICK_COLUMNS, "reason"]
 
@@ -78,15 +82,14 @@ def effort_stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 EFFORT_STREAM_SINK_SQL = DETECT_EFFORTS_STREAM_SQL
 
 
-def stage_record_stream(spark: SparkSession, records: DataFrame, registry: dict, out_dir: str) -> DataFrame:
+def stage_record_stream(spark: SparkSession, records: DataFrame, avro_schemas: DataFrame, out_dir: str) -> DataFrame:
     """Decodes a raw record stream once into a staged table, partitioned by reason.
 
     Decoded ticks land under a null reason, undecodable records under theirs.
-    The registry is read when the query starts; a schema registered later
-    is picked up on the next restart, and until then its records wait in
-    the stage under ``unknown_schema``.
+    Only schemas registered when the query starts are known. Where they may
+    come later than their records, use ``streaming.ingest`` instead.
     """
-    decoded = rec.decode_tick_records(records, registry).select(*STAGED_RECORD_COLUMNS)
+    decoded = rec.decode_tick_records(records, avro_schemas).select(*STAGED_RECORD_COLUMNS)
     live.run_available(decoded, out_dir, partition_by=["reason"])
     return read_stage(spark, f"{out_dir}/table")
 
@@ -102,7 +105,7 @@ def detect_efforts_from_records_stream_job(
     """
     out_dir = run_dir(spark, "live", "records")
     records = record_stream(spark, file_source(tables_dir, "tick_records"))
-    stage_record_stream(spark, records, registry_of(spark, tables_dir), f"{out_dir}/stage")
+    stage_record_stream(spark, records, read_table(spark, tables_dir, "avro_schemas"), f"{out_dir}/stage")
     ticks = (
         spark.readStream.schema(STAGED_RECORD_SCHEMA)
         .parquet(f"{out_dir}/stage/table")
@@ -110,3 +113,33 @@ def detect_efforts_from_records_stream_job(
         .select(*rec.TICK_COLUMNS)
     )
     return live.run_live_efforts(spark, ticks, f"{out_dir}/efforts", params)
+
+
+def run_effort_publishing(
+    spark: SparkSession,
+    records: DataFrame,
+    avro_schemas: DataFrame,
+    schema_json: str,
+    out_dir: str,
+    params: EffortParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """One run of the whole live worker; returns the effort records published so far.
+
+    Raw records are decoded as they arrive, those that can't be are set
+    aside, and every effort whose session has closed is appended to the log
+    in ``out_dir`` as a keyed Avro record (``schema_json``). Calling again on
+    the same folder continues: open sessions and waiting records are kept,
+    and nothing is published twice.
+    """
+    ingest.start_record_ingest(records, avro_schemas, f"{out_dir}/ingest", available_now=True).awaitTermination()
+    efforts = live.live_efforts(ingest.ingested_tick_stream(spark, f"{out_dir}/ingest"), params)
+    live.run_available(rec.effort_records(efforts, schema_json), f"{out_dir}/published")
+    return live.read_sink(spark, f"{out_dir}/published", PUBLISHED_SCHEMA)
+
+
+def publish_efforts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Efforts of the raw tick log as the live worker publishes them: keyed Avro records of closed sessions."""
+    records = record_stream(spark, file_source(tables_dir, "tick_records"))
+    avro_schemas = registry_stream(spark, file_source(tables_dir, "avro_schemas"))
+    out_dir = run_dir(spark, "live", "published")
+    return run_effort_publishing(spark, records, avro_schemas, effort_schema(spark, tables_dir), out_dir)

@@ -37,7 +37,7 @@ def test_decoder_keeps_nan_apart_from_null_and_survives_any_number(spark):
     values = [codec.header(1) + codec.encode_body(dict(zip(("ts", "velocity", "accelleration"), t)), fields) for t in ticks]
     values.append(codec.header(1) + b"\xff" * 9 + b"\x7f" + b"\x00\x00")  # a varint of 70 bits
     rows = [(0, i, b"k", bytearray(v)) for i, v in enumerate(values)]
-    found = records.decode_tick_records(spark.createDataFrame(rows, "partition int, offset long, key binary, value binary"), {1: SCHEMA})
+    found = records.decode_tick_records(spark.createDataFrame(rows, "partition int, offset long, key binary, value binary"), spark.createDataFrame([(1, SCHEMA)], "schema_id int, schema string"))
     got = [tuple(map(str, r)) for r in found.orderBy("offset").select("reason", F.unix_millis("ts"), "velocity", "acceleration").collect()]
     assert got == [("None", "0", "nan", "None"), ("None", "None", "None", "1.5"), ("None", "None", "2.0", "nan"), ("bad_body", "None", "None", "None")]
 
