@@ -54,11 +54,11 @@ class Words:
     """The words of a batch of texts: ``start`` and ``end`` (bytes in ``data``), ``row``, and ``first`` word of each row.
 
     Words are runs of bytes other than white space. With ``letters_only``,
-    ASCII punctuation separates words too and A-Z count as a-z. Null texts
-    have no words.
+    ASCII punctuation separates words too and A-Z count as a-z; without
+    ``digits``, so do digits. Null texts have no words.
     """
 
-    def __init__(self, texts: pa.Array, letters_only: bool = False):
+    def __init__(self, texts: pa.Array, letters_only: bool = False, digits: bool = True):
         texts = pc.fill_null(texts, "").cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2], np.uint8) if texts.buffers()[2] else np.zeros(0, np.uint8)
@@ -67,7 +67,9 @@ class Words:
         if letters_only:
             codes = np.arange(256)
             lower = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
-            gap, values = (codes < 128) & ~((lower >= 97) & (lower <= 122)) & ~((codes >= 48) & (codes <= 57)), values[lower]
+            gap, values = (codes < 128) & ~((lower >= 97) & (lower <= 122)), values[lower]
+            if digits:
+                gap = gap & ~((codes >= 48) & (codes <= 57))
         inside = ~gap[self.data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
@@ -88,6 +90,14 @@ class Words:
     def __len__(self) -> int:
         return len(self.start)
 
+    def spelled(self, which: np.ndarray) -> pa.Array:
+        """Some of the words as text, A-Z as a-z."""
+        size = self.end[which] - self.start[which]
+        ends = np.append(0, np.cumsum(size))
+        data = self.data[np.repeat(self.start[which] - ends[:-1], size) + np.arange(ends[-1])]
+        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+        return pa.Array.from_buffers(pa.large_string(), len(which), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]).cast(pa.string())
+
     def run_hash(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes, as signed longs, of the runs of words from ``first`` up to ``end``; white space doesn't count."""
         hashes = (self._sums[end] - self._sums[first]) * _powers(self._inverse, len(self.start))[first]
