@@ -23,7 +23,7 @@ BLOCK_WORDS = 64
 #: Blocks in an output shard; the last one may have fewer.
 SHARD_SLOTS = 1 << 18
 #: Documents that are numbered together.
-PART_ROWS = 50_000
+PART_ROWS = 10_000
 #: Rounds of the permutation.
 ROUNDS = 24
 
@@ -48,17 +48,20 @@ def with_targets(sources: DataFrame, share: float = 1.5, weights: tuple[int, ...
     return weighed.withColumn("level", level).withColumn("target", target).drop("weight", "limit", "level")
 
 
-def permuted(index: Column, count: Column, seed: Column) -> Column:
-    """The place of ``index`` in a pseudorandom permutation of the numbers from 0 to below ``count``.
+def permuted(rows: DataFrame, index: str, count: str, seed: str) -> DataFrame:
+    """Replaces ``index`` by its place in a pseudorandom permutation of the numbers from 0 to below ``count``.
 
     Each round pairs all numbers up and swaps some pairs (Hoang, Morris and
-    Rogaway, 2012), so no two numbers ever share a place.
+    Rogaway, 2012), so no two numbers ever share a place. The rounds are steps
+    of their own, which Spark compiles; nested, their cost would multiply.
+    Store the result before filtering or joining it, since Spark would nest
+    them to move a filter to the front.
     """
-    def swap(at: Column, turn: Column) -> Column:
-        other = F.pmod(F.pmod(F.xxhash64(seed, turn), count) - at, count)
-        return F.when(F.xxhash64(seed, turn, F.greatest(at, other)).bitwiseAND(F.lit(1)) == 1, other).otherwise(at)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index.cast("long"), swap)
+    for turn in range(ROUNDS):
+        other = F.pmod(F.pmod(F.xxhash64(seed, F.lit(turn)), F.col(count)) - F.col(index), F.col(count))
+        swap = F.xxhash64(seed, F.lit(turn), F.col(index).bitwiseXOR(F.col("_other"))).bitwiseAND(F.lit(1)) == 1
+        rows = rows.withColumn("_other", other).withColumn(index, F.when(swap, F.col("_other")).otherwise(F.col(index)))
+    return rows.drop("_other")
 
 
 def _shard_counts(sources: DataFrame, shard_slots: int) -> DataFrame:
@@ -93,17 +96,18 @@ def _shard_counts(sources: DataFrame, shard_slots: int) -> DataFrame:
     return counts.join(sources.select("key", "blocks"), "key")
 
 
-def drawn_slots(sources: DataFrame, shard_slots: int = SHARD_SLOTS, most: int = 2) -> DataFrame:
+def drawn_slots(sources: DataFrame, shard_slots: int = SHARD_SLOTS, tasks: int = 1, most: int = 2) -> DataFrame:
     """Which block stands in which shard: ``key``, ``block``, ``shard`` and ``round``, how often the block came before.
 
-    A slot that would repeat a block more often than ``most`` allows stays empty.
+    A slot that would repeat a block more often than ``most`` allows stays
+    empty. ``tasks`` share the work.
     """
-    counts = _shard_counts(sources, shard_slots)
     upto = F.sum("n").over(Window.partitionBy("key").orderBy("shard"))  # one row for each shard
-    first = counts.where("n > 0").withColumn("upto", upto).withColumn("slot", F.explode(F.sequence(F.col("upto") - F.col("n"), F.col("upto") - 1)))
-    turn = F.floor(F.col("slot") / F.col("blocks"))
-    slots = first.select("key", "shard", "blocks", turn.alias("round"), F.pmod("slot", "blocks").alias("index")).where(F.col("round") < most)
-    return slots.select("key", permuted(F.col("index"), F.col("blocks"), F.xxhash64("key", "round")).alias("block"), "shard", "round")
+    counts = _shard_counts(sources, shard_slots).where("n > 0").withColumn("upto", upto).repartition(tasks, "key", "shard")
+    slots = counts.withColumn("slot", F.explode(F.sequence(F.col("upto") - F.col("n"), F.col("upto") - 1)))
+    slots = slots.select("key", "shard", "blocks", F.floor(F.col("slot") / F.col("blocks")).alias("round"), F.pmod("slot", "blocks").alias("block"))
+    slots = slots.where(F.col("round") < most).withColumn("seed", F.xxhash64("key", "round"))
+    return permuted(slots, "block", "blocks", "seed").select("key", "block", "shard", "round")
 
 
 def mix_sources(
@@ -150,7 +154,7 @@ def mix_sources(
     pieces = placed.withColumn("all_words", words).select(
         "key", "doc_id", "size", "source_size", "target", "start", F.explode(F.when(F.col("size") > 0, F.transform(whole, piece)).otherwise(nothing)).alias("piece")
     ).select("key", "doc_id", "size", "source_size", "target", "start", "piece.*")
-    mixed = pieces.join(drawn_slots(sources, shard_slots), ["key", "block"], "left")
+    mixed = pieces.join(checkpointed(drawn_slots(sources, shard_slots, parts)), ["key", "block"], "left")
     place = F.when(F.col("shard").isNotNull(), F.xxhash64("key", "block", "round"))
     return mixed.select(
         F.col("doc_id").alias(doc_id), "key", "size", "source_size", "target", "start", "first", "words", "text", "shard", place.alias("place")

@@ -14,8 +14,8 @@ def corpus(spark, rows):
 
 def test_permutation_reaches_every_place_once(spark):
     for count in (1, 2, 7, 1000):
-        places = spark.range(count).select(mixing.permuted(F.col("id"), F.lit(count), F.lit(5).cast("long")).alias("p"))
-        found = [r.p for r in places.collect()]
+        numbers = spark.range(count).select(F.col("id").alias("p"), F.lit(count).alias("count"), F.lit(5).alias("seed"))
+        found = [r.p for r in mixing.permuted(numbers, "p", "count", "seed").collect()]
         assert sorted(found) == list(range(count)) and (count < 1000 or sum(a == i for i, a in enumerate(found)) < 10)
 
 
