@@ -9,6 +9,7 @@ lengths, not documents; Spark then deals the pieces out to its places.
 
 from __future__ import annotations
 
+import bisect
 import os
 import zlib
 from collections.abc import Iterator
@@ -19,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from burstline.llm.common import checkpointed
 from burstline.llm.token_ids import TokenIds
-from burstline.sources.tables import read_table
+from burstline.sources.tables import read_table, run_dir
+
+#: Pieces of one length that are numbered together.
+BUCKET_ROWS = 50_000
 
 #: A filling: the lengths in one sequence, longest first, and how many sequences are filled so.
 Filling = tuple[tuple[int, ...], int]
@@ -52,13 +55,38 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return rows.mapInArrow(run, schema)
 
 
-def _fillings(counts: np.ndarray, room: int, most: int = 4) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` from the lengths left, least waste first.
+def _undominated(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """All ways to fill ``room`` from the lengths left that no other one dominates, longer pieces first.
 
-    One piece as long as possible dominates every shorter one; of fillings
-    with the same longest piece, that with the least waste dominates. Up to
-    three pieces are chosen together, any more by best fit.
+    A filling is dominated if a piece that is left would fit as well, or
+    would fit in place of a shorter one.
     """
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+
+    def extended(filling: tuple[int, ...], below: int, room: int) -> Iterator[tuple[int, ...]]:
+        fitting = min(below, bisect.bisect_right(lengths, room))
+        for at in range(fitting - 1, -1, -1):
+            length = lengths[at]
+            for times in range(min(int(counts[length]), room // length), 0, -1):
+                yield from extended(filling + (length,) * times, at, room - times * length)
+        if not fitting:
+            left = [n for n in lengths if counts[n] > filling.count(n)]
+            swaps = (left[i] - n for n in {0, *filling} if (i := bisect.bisect_right(left, n)) < len(left))
+            if all(more > room for more in swaps):
+                yield filling
+
+    return extended((), len(lengths), room)
+
+
+def _fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """The same fillings, but those first that a quick look finds to waste the least."""
+    likely = _likely_fillings(counts, room)
+    yield from likely
+    yield from (f for f in _undominated(counts, room) if f not in likely)
+
+
+def _likely_fillings(counts: np.ndarray, room: int, most: int = 4) -> list[tuple[int, ...]]:
+    """Some ways to fill ``room``, least waste first: up to three pieces are chosen together, any more by best fit."""
     lengths = np.flatnonzero(counts[: room + 1])
     if not len(lengths):
         return [()]
@@ -104,12 +132,24 @@ def _best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
     return [filling for fillings in rooms.values() for filling in fillings]
 
 
+def _branches(left: np.ndarray, longest: int, fillings: Iterator[tuple[int, ...]]) -> Iterator[Filling]:
+    """Each filling around the longest piece, as often as the pieces left allow, and once."""
+    for rest in fillings:
+        filling = (longest, *rest)
+        lengths, need = np.unique(filling, return_counts=True)
+        times = int((left[lengths] // need).min())
+        yield filling, times
+        if times > 1:
+            yield filling, 1
+
+
 def plan_fillings(counts: np.ndarray, capacity: int, max_nodes: int = 5_000) -> list[Filling]:
     """Fillings that place ``counts[length]`` pieces of every length into as few sequences as the search finds.
 
     The best-fit packing is the first incumbent. The search looks for a better
     one while the waste so far leaves room for it. It ends when the bound that
-    no packing can beat is met, or after ``max_nodes`` steps.
+    no packing can beat is met, when every branch has been tried or cut off,
+    so that no packing is better, or after ``max_nodes`` steps.
     """
     total = int((counts * np.arange(len(counts))).sum())
     bound = max(-(-total // capacity), int(counts[capacity // 2 + 1 :].sum()))
@@ -133,14 +173,15 @@ def plan_fillings(counts: np.ndarray, capacity: int, max_nodes: int = 5_000) ->
             continue
         longest = int(present[-1])
         if options is None:
-            left[longest] -= 1
-            options = _fillings(left, capacity - longest)
-            left[longest] += 1
-        if len(options) > 1:
-            stack.append((left, waste, done, options[1:]))
-        filling = (longest, *options[0])
+            after = left.copy()
+            after[longest] -= 1
+            options = _branches(left, longest, _fillings(after, capacity - longest))
+        branch = next(options, None)
+        if branch is None:
+            continue
+        stack.append((left, waste, done, options))
+        filling, times = branch
         lengths, need = np.unique(filling, return_counts=True)
-        times = int((left[lengths] // need).min())
         after = left.copy()
         after[lengths] -= need * times
         stack.append((after, waste + times * (capacity - sum(filling)), ((filling, times), done), None))
@@ -161,14 +202,28 @@ def _places(plan: list[Filling]) -> tuple[np.ndarray, ...]:
     return tuple(np.array(c, np.int64) for c in zip(*sorted(rows))) or (np.zeros(0, np.int64),) * 4
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, buckets: int = 64) -> DataFrame:
+def _checksums(ids: pa.ListArray) -> pa.Array:
+    """The checksum of each piece's ids as little-endian 32-bit integers."""
+    data, cuts = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = 1024, checksums: bool = False) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
-    Every row is a piece of its own, repeated rows too. An empty table gives no rows.
+    Every row is a piece of its own, repeated rows too. With ``checksums``,
+    the packed ``ids`` are replaced by their checksum, ``ids_crc32``. An empty
+    table gives no rows.
     """
-    order = F.xxhash64(*pieces.columns)
-    pieces = checkpointed(pieces.withColumn("_bucket", F.pmod(order, F.lit(buckets)).cast("int")))
-    # One row for each length and bucket, whatever the corpus holds.
+    spark, path = pieces.sparkSession, run_dir(pieces.sparkSession, "token_pieces")
+    pieces.write.parquet(path)
+    stored = spark.read.schema(pieces.schema).parquet(path)
+    buckets = np.ones(capacity + 1, np.int64)
+    for length, count in stored.groupBy("length").count().collect():  # one row for each length
+        buckets[length] += count // BUCKET_ROWS
+    order = F.xxhash64(*(c for c in stored.columns if c != "ids"))
+    pieces = stored.withColumn("_bucket", F.pmod(order, F.get(F.lit(buckets.tolist()), F.col("length").cast("int"))))
+    # One row for each length, and one more for so many pieces of it.
     sizes = pieces.groupBy("length", "_bucket").count().toPandas().sort_values(["length", "_bucket"])
     counts = np.zeros(capacity + 1, np.int64)
     np.add.at(counts, sizes["length"].to_numpy(), sizes["count"].to_numpy())
@@ -182,39 +237,33 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, buckets: int = 64) -> D
             rank = rank - 1 + np.fromiter((before[k] for k in zip(sizes.tolist(), bucket.tolist())), np.int64, len(rank))
             at = np.searchsorted(starts, (sizes << 48) + rank, "right") - 1
             added = [pa.array(sequence[at] + rank - first[at]), pa.array(offset[at])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *added], [*kept, "sequence_id", "offset"])
-
-    kept = [c for c in pieces.columns if c != "_bucket"]
+            if checksums:
+                added.append(_checksums(batch.column("ids")))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *added], schema.names)
+
+    kept = [c for c in stored.columns if not (checksums and c == "ids")]
+    schema = StructType([stored.schema[c] for c in kept]).add("sequence_id", "long").add("offset", "long")
+    if checksums:
+        schema = schema.add("ids_crc32", "long")
+    ids = [F.xxhash64("ids")] if "ids" in stored.columns else []  # tells repeated ids with different texts apart
     # The rank of a piece in its length is dealt out by bucket, so no length is numbered in one task.
-    ranked = pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(order)).cast("long"))
-    return ranked.mapInArrow(run, StructType([pieces.schema[c] for c in kept]).add("sequence_id", "long").add("offset", "long"))
-
-
-def _with_checksums(pieces: DataFrame) -> DataFrame:
-    """Adds ``ids_crc32``, the checksum of each piece's ids as little-endian 32-bit integers."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            data, cuts = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
-            sums = [zlib.crc32(data[a:b]) for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, pa.int64())], [*batch.schema.names, "ids_crc32"])
-
-    return pieces.mapInArrow(run, StructType([*pieces.schema]).add("ids_crc32", "long"))
+    ranked = pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(order, *ids)).cast("long"))
+    return ranked.mapInArrow(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, doc_id: str = "doc_id", text: str = "text", checksums: bool = False) -> DataFrame:
     """The pieces of all documents with their token ids and places in the packed sequences.
 
     Columns: the id, ``piece``, ``start``, ``length``, ``ids``,
     ``sequence_id`` and ``offset``. A sequence is the ids of its pieces in
     the order of their offsets. Null and empty texts are one piece that holds
-    ``end_id`` alone.
+    ``end_id`` alone. With ``checksums``, ``ids_crc32`` stands for the ids.
     """
-    return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id, doc_id, text), capacity)
+    return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id, doc_id, text), capacity, checksums)
 
 
 def packed_documents_job(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """The place of every document of a corpus in training sequences of 1024 tokens, with a checksum of the ids that stand there."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = _with_checksums(pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file))
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file, checksums=True)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

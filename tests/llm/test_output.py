@@ -93,6 +93,36 @@ def test_plan_is_optimal_for_small_cases(lengths):
     assert sum(times for _, times in plan) == -(-sum(lengths) // 10)
 
 
+def fewest_sequences(lengths, rooms=()):
+    """By trying every piece in every sequence."""
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    tries = [fewest_sequences(rest, (*rooms[:i], r - first, *rooms[i + 1 :])) for i, r in enumerate(rooms) if r >= first and r not in rooms[:i]]
+    return min([*tries, fewest_sequences(rest, (*rooms, 20 - first))])
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.integers(2, 15), max_size=8))
+def test_plan_matches_an_exhaustive_search(lengths):
+    plan = packing.plan_fillings(np.bincount(lengths, minlength=21), 20, max_nodes=10**6)
+    assert sorted(n for filling, times in plan for n in filling * times) == sorted(lengths)
+    assert sum(times for _, times in plan) == fewest_sequences(sorted(lengths, reverse=True))
+
+
+def test_undominated_fillings_are_all_found():
+    found = set(packing._undominated(np.bincount([2, 3, 3, 4, 6, 9], minlength=11), 10))
+    assert found == {(6, 4), (4, 3, 3), (9,)}
+
+
+def test_pieces_of_one_length_are_numbered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BUCKET_ROWS", 20)
+    pieces = spark.createDataFrame([(i // 2, 8 if i % 3 else 5) for i in range(500)], "doc_id long, length long")
+    packed = packing.pack_pieces(pieces, capacity=16).toPandas()
+    places = packed.sort_values(["sequence_id", "offset"]).groupby("sequence_id")["length"]
+    assert len(packed) == 500 and not packed.duplicated(["sequence_id", "offset"]).any() and places.sum().max() <= 16
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = ODD[:6] + [(i, words(i, 30)) for i in range(1000, 1600)] + [(i, "the same text " * 10) for i in range(2000, 2300)]
     found = sharding.assign_shards(documents(spark, texts), shards=4).toPandas()
