@@ -17,6 +17,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """Names for columns that a step adds for itself: those given, or longer ones if the table has them."""
+    taken, found = {c.lower() for c in docs.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
 def document_key(doc_id: str, text: str) -> Column:
     """Names a document by its id and a hash of its text.
 
@@ -33,14 +44,16 @@ def keep_listed(docs: DataFrame, listed: DataFrame, doc_id: str, text: str) -> D
     often the document stands in ``docs``. Only documents listed more than
     once pay for removing their repeats.
     """
+    own_id, own_hash, wanted_id, wanted_hash = free_names(docs, "_id", "_hash", "_wanted_id", "_wanted_hash")
+
     def join(keys: DataFrame) -> DataFrame:
-        keyed = docs.withColumn("_id", F.col(doc_id)).withColumn("_hash", document_key(doc_id, text)["text_hash"])
-        keys = keys.select(F.col("key.id").alias("_wanted_id"), F.col("key.text_hash").alias("_wanted_hash"))
-        on = F.col("_id").eqNullSafe(F.col("_wanted_id")) & (F.col("_hash") == F.col("_wanted_hash"))
+        keyed = docs.withColumns({own_id: F.col(doc_id), own_hash: document_key(doc_id, text)["text_hash"]})
+        keys = keys.select(F.col("key.id").alias(wanted_id), F.col("key.text_hash").alias(wanted_hash))
+        on = F.col(own_id).eqNullSafe(F.col(wanted_id)) & (F.col(own_hash) == F.col(wanted_hash))
         return keyed.join(keys, on, "left_semi")
 
     once = join(listed.where("listings = 1"))
-    repeated = join(listed.where("listings > 1")).dropDuplicates(["_id", "_hash"])
+    repeated = join(listed.where("listings > 1")).dropDuplicates([own_id, own_hash])
     return once.unionByName(repeated).select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from burstline.llm.common import document_key
+from burstline.llm.common import document_key, free_names
 from burstline.llm.spans import Words, pieces
 from burstline.sources.tables import read_table
 
@@ -126,8 +126,9 @@ def benchmark_overlaps(
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents that contain no benchmark item, by the rules of benchmark_overlaps."""
     found = benchmark_overlaps(docs, items, doc_id, text, **options).select("key").distinct()
-    found = found.select(F.col("key.id").alias("_found_id"), F.col("key.text_hash").alias("_found_hash"))
-    on = F.col(doc_id).eqNullSafe(F.col("_found_id")) & (document_key(doc_id, text)["text_hash"] == F.col("_found_hash"))
+    found_id, found_hash = free_names(docs, "_found_id", "_found_hash")
+    found = found.select(F.col("key.id").alias(found_id), F.col("key.text_hash").alias(found_hash))
+    on = F.col(doc_id).eqNullSafe(F.col(found_id)) & (document_key(doc_id, text)["text_hash"] == F.col(found_hash))
     return docs.join(found, on, "left_anti")
 
 

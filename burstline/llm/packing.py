@@ -20,24 +20,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from burstline.llm.common import checkpointed
 from burstline.llm.token_ids import TokenIds
-from burstline.sources.tables import read_table, run_dir
+from burstline.sources.tables import read_table
 
 #: Pieces of one length that are numbered together.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 20_000
 
 #: A filling: the lengths in one sequence, longest first, and how many sequences are filled so.
 Filling = tuple[tuple[int, ...], int]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's token ids and ``end_id``, cut into pieces only if longer than ``capacity``; the first piece takes the remainder."""
+    """Each document's token ids and ``end_id``, cut into pieces only if longer than ``capacity``; the first piece takes the remainder.
+
+    ``ids`` are bytes: two for each id if the vocabulary allows it, else four.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenIds(tokenizer_file)
+        width = "<u2" if max(encoder.size, end_id + 1) <= 1 << 16 else "<u4"
         for batch in batches:
             rows, found, cut = [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype(np.int32)
+                ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype(width)
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)
@@ -45,12 +50,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 cut.append(ids)
             if rows:
                 piece, start, length = np.array(found, np.int64).T
-                ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(np.concatenate(cut)))
+                data = np.concatenate(cut)
+                ends = np.append(0, np.cumsum(length)).astype(np.int64) * data.itemsize
+                ids = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
                 columns = [batch.column(0).take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), ids]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(doc_id), F.col(text).alias("_text"))
-    schema = StructType([rows.schema[0]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", ArrayType(IntegerType()))
+    schema = StructType([rows.schema[0]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
     names = schema.names
     return rows.mapInArrow(run, schema)
 
@@ -202,6 +209,15 @@ def _places(plan: list[Filling]) -> tuple[np.ndarray, ...]:
     return tuple(np.array(c, np.int64) for c in zip(*sorted(rows))) or (np.zeros(0, np.int64),) * 4
 
 
+def _listed_ids(pieces: pa.RecordBatch) -> pa.ListArray:
+    """The ids of each piece, from their bytes."""
+    ids, length = pieces.column("ids").cast(pa.large_binary()), pieces.column("length").to_numpy()
+    cuts = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset : ids.offset + len(ids) + 1]
+    data = np.frombuffer(ids.buffers()[2], np.uint8)[cuts[0] : cuts[-1]]
+    data = data.view(f"<u{len(data) // length.sum()}").astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(data))
+
+
 def _checksums(ids: pa.ListArray) -> pa.Array:
     """The checksum of each piece's ids as little-endian 32-bit integers."""
     data, cuts = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
@@ -211,13 +227,11 @@ def _checksums(ids: pa.ListArray) -> pa.Array:
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, checksums: bool = False) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
-    Every row is a piece of its own, repeated rows too. With ``checksums``,
-    the packed ``ids`` are replaced by their checksum, ``ids_crc32``. An empty
-    table gives no rows.
+    Every row is a piece of its own, repeated rows too. ``ids``, if there are
+    any, come as bytes (see token_pieces) and are returned as numbers, or with
+    ``checksums`` as their checksum, ``ids_crc32``. An empty table gives no rows.
     """
-    spark, path = pieces.sparkSession, run_dir(pieces.sparkSession, "token_pieces")
-    pieces.write.parquet(path)
-    stored = spark.read.schema(pieces.schema).parquet(path)
+    stored = checkpointed(pieces)
     buckets = np.ones(capacity + 1, np.int64)
     for length, count in stored.groupBy("length").count().collect():  # one row for each length
         buckets[length] += count // BUCKET_ROWS
@@ -232,19 +246,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, checksums: bool = False
     starts = (length << 48) + first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             sizes, bucket, rank = (batch.column(c).to_numpy() for c in ("length", "_bucket", "_rank"))
             rank = rank - 1 + np.fromiter((before[k] for k in zip(sizes.tolist(), bucket.tolist())), np.int64, len(rank))
             at = np.searchsorted(starts, (sizes << 48) + rank, "right") - 1
-            added = [pa.array(sequence[at] + rank - first[at]), pa.array(offset[at])]
-            if checksums:
-                added.append(_checksums(batch.column("ids")))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *added], schema.names)
-
-    kept = [c for c in stored.columns if not (checksums and c == "ids")]
-    schema = StructType([stored.schema[c] for c in kept]).add("sequence_id", "long").add("offset", "long")
-    if checksums:
-        schema = schema.add("ids_crc32", "long")
+            added = {"sequence_id": pa.array(sequence[at] + rank - first[at]), "offset": pa.array(offset[at])}
+            if "ids" in batch.schema.names:
+                ids = _listed_ids(batch)
+                added |= {"ids_crc32": _checksums(ids)} if checksums else {"ids": ids}
+            yield pa.RecordBatch.from_arrays([added[c] if c in added else batch.column(c) for c in schema.names], schema.names)
+
+    schema = StructType([stored.schema[c] for c in stored.columns if c != "ids"])
+    if "ids" in stored.columns:
+        schema = schema.add("ids_crc32", "long") if checksums else schema.add("ids", ArrayType(IntegerType()))
+    schema = schema.add("sequence_id", "long").add("offset", "long")
     ids = [F.xxhash64("ids")] if "ids" in stored.columns else []  # tells repeated ids with different texts apart
     # The rank of a piece in its length is dealt out by bucket, so no length is numbered in one task.
     ranked = pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(order, *ids)).cast("long"))

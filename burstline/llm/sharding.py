@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from burstline.llm.common import checkpointed, document_key
+from burstline.llm.common import checkpointed, document_key, free_names
 from burstline.sources.tables import read_table
 
 #: Sort keys are pairs of longs: (hash of the text, id).
@@ -98,29 +99,32 @@ def assign_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text
     bytes. Equal texts stand together, and share a shard unless a cut falls
     into their group. Each shard is made of ``parts_per_shard`` ranges, so no
     task numbers a whole shard. Null texts count as empty, null ids sort
-    first, and rows that repeat id and text take places of their own. An empty
-    table gives no rows. Columns of ``docs`` with the names of new ones are replaced.
+    first, and rows that repeat id and text take places of their own. Ids that
+    are no whole numbers order equal texts by their hash. An empty table gives
+    no rows. Columns of ``docs`` with the names of new ones are replaced.
     """
+    text_hash, own_id, own_part = free_names(docs, "_text_hash", "_id", "_part")
+    number = F.col(doc_id).cast("long") if isinstance(docs.schema[doc_id].dataType, IntegralType) else F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id))
     keyed = docs.withColumns(
         {
-            "_text_hash": document_key(doc_id, text)["text_hash"],
-            "_id": F.coalesce(F.col(doc_id).cast("long"), F.lit(LOWEST)),
+            text_hash: document_key(doc_id, text)["text_hash"],
+            own_id: F.coalesce(number, F.lit(LOWEST)),
             "size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1,
         }
     )
-    sizes = checkpointed(keyed.select(F.col("_text_hash").alias("text_hash"), F.col("_id").alias("id"), "size"))
+    sizes = checkpointed(keyed.select(F.col(text_hash).alias("text_hash"), F.col(own_id).alias("id"), "size"))
     cuts = splitters(sizes, shards * parts_per_shard)
     counts = dict(sizes.groupBy(_range_of(F.col("text_hash"), F.col("id"), cuts)).count().collect())  # a row for each range
     before = [sum(counts.get(p, 0) for p in range(part - part % parts_per_shard, part)) for part in range(shards * parts_per_shard)]
-    keyed = keyed.withColumn("_part", _range_of(F.col("_text_hash"), F.col("_id"), cuts))
-    in_part = F.row_number().over(Window.partitionBy("_part").orderBy("_text_hash", "_id"))
+    keyed = keyed.withColumn(own_part, _range_of(F.col(text_hash), F.col(own_id), cuts))
+    in_part = F.row_number().over(Window.partitionBy(own_part).orderBy(text_hash, own_id))
     placed = keyed.withColumns(
         {
-            "shard": F.floor(F.col("_part") / parts_per_shard).cast("int"),
-            "slot": F.get(F.array(*(F.lit(n).cast("long") for n in before)), F.col("_part")) + in_part - 1,
+            "shard": F.floor(F.col(own_part) / parts_per_shard).cast("int"),
+            "slot": F.get(F.array(*(F.lit(n).cast("long") for n in before)), F.col(own_part)) + in_part - 1,
         }
     )
-    return placed.drop("_text_hash", "_id", "_part")
+    return placed.drop(text_hash, own_id, own_part)
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> None:
