@@ -2,8 +2,8 @@
 
 Each job takes (spark, tables_dir) and returns a DataFrame. Jobs that the
 data team publishes from (efforts, landed ticks) write their table under
-the session's ``spark.checkpoint.dir`` and return the written table, so a
-rerun replaces the table and the result is cut from the lineage.
+the session's ``spark.checkpoint.dir``, each run to a folder of its own, and
+return the written table, so the result is cut from the lineage.
 """
 
 from __future__ import annotations
@@ -414,9 +414,9 @@ def effort_distance(ticks: DataFrame, params: EffortParams = DEFAULT_PARAMS) ->
     tagged = ses.with_session_start(kept, params)
     order = Window.partitionBy("key", "session_start").orderBy("event_time", "velocity")
     ms = epoch_ms("event_time")
-    step = (F.col("velocity") + F.lag("velocity").over(order)) / F.lit(2.0) * (
-        (ms - F.lag(ms).over(order)) / F.lit(1000.0)
-    )
+    took = ms - F.lag(ms).over(order)
+    mean = (F.col("velocity") + F.lag("velocity").over(order)) / F.lit(2.0)
+    step = F.when(took == 0, F.lit(0.0)).otherwise(mean * (took / F.lit(1000.0)))
     per_session = tagged.withColumn("step", step).groupBy("key", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("tick_count"),
@@ -442,8 +442,9 @@ EFFORT_DISTANCE_SQL = f"""WITH {rs.kept_ticks_cte()},
 {rs.sessions_cte()},
 steps AS (
   SELECT key, sid,
-         (velocity + lag(velocity) OVER w) / CAST(2.0 AS DOUBLE)
-           * ((ms - lag(ms) OVER w) / CAST(1000.0 AS DOUBLE)) AS step
+         CASE WHEN ms = lag(ms) OVER w THEN CAST(0.0 AS DOUBLE)
+              ELSE (velocity + lag(velocity) OVER w) / CAST(2.0 AS DOUBLE)
+                   * ((ms - lag(ms) OVER w) / CAST(1000.0 AS DOUBLE)) END AS step
   FROM numbered
   WINDOW w AS (PARTITION BY key, sid ORDER BY ms, velocity)
 ),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from burstline.operators import feed_quality, intensity, mva_fit
-from burstline.plans import reports
+from burstline.plans import batch, reports
 from burstline.plans.batch import efforts_of
 from burstline.schemas import EFFORT_COLUMNS, TICK_SCHEMA
 from burstline.sources.tables import read_effort_table
@@ -101,3 +101,11 @@ def test_delay_percentile_is_exact(spark):
     assert (r.ticks, r.repeated_ticks, r.late_ticks, r.delay_p99_ms) == (200, 0, 2, 7000)
     [r] = feed_quality.feed_quality(ticks(spark, [("m", "0", None, math.nan, 10_000_000), ("m", None, 1.0, 1.0, -1500)])).collect()
     assert (r.missing_ticks, r.invalid_ticks, r.late_ticks, r.delay_p99_ms) == (1, 1, 0, 10_000)
+
+
+def test_ticks_of_one_instant_add_no_distance(spark):
+    # The last two ticks share an instant, and one of them has an impossible speed.
+    rows = ticks(spark, [("m", "1", 4.0, 1.0, 0), ("m", "1", 6.0, 1.0, 0), ("m", "1", 8.0, 1.0, 0), ("m", "1", math.inf, 1.0, 0)])
+    same = rows.withColumn("ts", F.timestamp_seconds(F.least("offset", F.lit(2))))
+    [r] = batch.effort_distance(same).collect()
+    assert (r.tick_count, r.distance_m) == (4, 12.0)
