@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burstline.sources.tables import work_root
+from burstline.sources.tables import run_dir, work_root
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -17,6 +17,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written as a Parquet table in the shared folder: smaller than a checkpoint, for large tables."""
+    path = run_dir(df.sparkSession, "corpus", "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def free_names(docs: DataFrame, *names: str) -> list[str]:
     """Names for columns that a step adds for itself: those given, or longer ones if the table has them."""
     taken, found = {c.lower() for c in docs.columns}, []
