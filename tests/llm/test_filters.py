@@ -46,8 +46,8 @@ def test_model_is_the_same_if_few_words_are_sent_to_every_task(spark, monkeypatc
     docs = documents(spark, [(i, words(i, 90) + f" rare{i}") for i in range(8)] + ODD)
     scores = quality.gram_scores(quality.count_grams(docs, "text", docs["doc_id"] < 8)).cache()
     models = []
-    for most in (quality.SENT_ROWS, 20):
-        monkeypatch.setattr(quality, "SENT_ROWS", most)
+    for most in (quality.SENT_WORDS, 20):
+        monkeypatch.setattr(quality, "SENT_WORDS", most)
         model, _ = quality.word_model(docs.where("doc_id < 8"), scores)
         models.append(sorted((r["gram"], r["n"], round(r["value"], 3)) for r in model.collect()))
     assert models[0] == models[1] and len(models[0]) > 100
