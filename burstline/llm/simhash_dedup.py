@@ -83,7 +83,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
     Vectors at a Manhattan distance of d have a grid point in common that lies
     at most d / 2 steps, rounded up, from either. Only fingerprints that meet
-    there are compared.
+    there are compared. Each fingerprint has dozens of points, which Spark's
+    size estimate leaves out, so the join is told to shuffle both sides.
     """
     at = prints.select("fingerprint").distinct().withColumn("point", _grid_point(F.col("fingerprint")))
     for _ in range((max_bits + 1) // 2):
@@ -92,7 +93,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         at = at.distinct()
     left, right = at.withColumnRenamed("fingerprint", "a"), at.withColumnRenamed("fingerprint", "b")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return left.join(right, "point").where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    return left.join(right.hint("merge"), "point").where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
 def near_duplicate_groups(

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from burstline.llm import exact_dedup, passage_dedup, simhash_dedup
 from tests.llm.rows import ODD, documents, words
@@ -64,6 +65,13 @@ def test_links_between_fingerprints_are_complete(spark):
     assert {tuple(r) for r in found} == {(a, b) for a in near for b in near if a < b and ((a ^ b) % 2**64).bit_count() <= 2}
 
 
+def test_grid_points_never_pass_through_the_driver(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    found = simhash_dedup.linked_fingerprints(prints, 2)
+    assert found.count() == len(found.collect())
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_passage_goes_and_the_first_one_stays(spark):
     passage = words(9, 54)
     texts = [(1, words(10, 45) + ". " + passage), (2, words(11, 45) + ". " + passage + ". " + words(12, 45)), (3, words(13, 90)), *((i, None) for i in (4, 5))]
