@@ -113,105 +113,84 @@ def with_chain(kept: DataFrame, params: EffortParams = DEFAULT_PARAMS) -> DataFr
     )
 
 
-def replay_chain(rows: pd.DataFrame, params: EffortParams = DEFAULT_PARAMS) -> list[dict]:
-    """Replays one chain's ticks in arrival order; returns the published sessions.
+CHAIN_KEY = ["key", "partition", "chain_start"]
+
 
-    ``rows`` holds CHAIN_COLUMNS. Sessions are [start, end, value] with the
-    value a dict of the session aggregate.
+class ChainReplay:
+    """Replays one chain, tick by tick in arrival order; ``published`` collects its sessions as PUBLISHED_SCHEMA rows.
+
+    Stored sessions are lists: end, start, whether the session waits for
+    publication, the aggregate (v_min, v_max, a_min, a_max, tick_count), and
+    the last tick's time and ids. They lie more than a gap apart, and few are
+    stored, as a chain is one burst of movement.
     """
-    gap, grace = int(params.gap_ms), int(params.grace_ms)
-    close_after = gap + grace
-    rows = rows.sort_values(["partition", "offset"], kind="stable")
-    store: list[list] = []
-    buffer: dict[tuple[int, int], dict] = {}
-    published: list[dict] = []
-
-    def flush(stream_time) -> None:
-        if stream_time is None:
+
+    def __init__(self, key: str, partition: int, params: EffortParams, published: list[tuple]):
+        self.key, self.partition, self.published = key, partition, published
+        self.gap, self.close_after = int(params.gap_ms), int(params.gap_ms) + int(params.grace_ms)
+        self.store: list[list] = []
+
+    def publish(self, stream_time: float) -> None:
+        """Publishes the waiting sessions that stream time has closed; it is NaN before a partition's first tick."""
+        for session in self.store:
+            end, start, waits, v_min, v_max, a_min, a_max, count, last = session
+            if waits and end + self.close_after <= stream_time:
+                session[2] = False
+                self.published.append((self.key, self.partition, *last, v_min, v_max, a_min, a_max, start, end, count))
+
+    def add(self, before: float, velocity: float, acceleration: float, last: tuple) -> None:
+        """Takes the next tick; ``last`` holds its time and ids, ``before`` the stream time that it meets."""
+        self.publish(before)
+        t, gap = last[0], self.gap
+        stream_time = before if before > t else t
+        near = [s for s in self.store if s[0] >= t - gap and s[1] <= t + gap]
+        end, start, count = t, t, 1
+        v_min = v_max = velocity
+        a_min = a_max = acceleration
+        latest = None
+        for s in near:
+            end, start = max(end, s[0]), min(start, s[1])
+            v_min, v_max, a_min, a_max = min(v_min, s[3]), max(v_max, s[4]), min(a_min, s[5]), max(a_max, s[6])
+            if latest is None or s[0] > latest:
+                latest, count = s[0], s[7] + 1
+        if end + self.close_after < stream_time:
             return
-        for window in sorted(w for w in buffer if w[1] + close_after <= stream_time):
-            value = buffer.pop(window)
-            published.append({**value, "start_ms": window[0], "end_ms": window[1]})
-
-    for r in rows.itertuples(index=False):
-        before = None if pd.isna(r.st_before) else int(r.st_before)
-        flush(before)
-        t = int(r.ms)
-        stream_time = t if before is None else max(before, t)
-        near = sorted(
-            (s for s in store if s[1] >= t - gap and s[0] <= t + gap), key=lambda s: (s[1], s[0])
-        )
-        start = min([t] + [s[0] for s in near])
-        end = max([t] + [s[1] for s in near])
-        if end + close_after < stream_time:
-            continue
-        value = {
-            "v_min": float(r.velocity),
-            "v_max": float(r.velocity),
-            "a_min": float(r.acceleration),
-            "a_max": float(r.acceleration),
-            "tick_count": 1,
-        }
         if near:
-            value["tick_count"] = near[-1][2]["tick_count"] + 1
-            value["v_min"] = min(value["v_min"], *(s[2]["v_min"] for s in near))
-            value["v_max"] = max(value["v_max"], *(s[2]["v_max"] for s in near))
-            value["a_min"] = min(value["a_min"], *(s[2]["a_min"] for s in near))
-            value["a_max"] = max(value["a_max"], *(s[2]["a_max"] for s in near))
-            for s in near:
-                store.remove(s)
-                buffer.pop((s[0], s[1]), None)
-        value.update(ts_ms=t, player_id=r.player_id, team_id=r.team_id, match_id=r.match_id)
-        store.append([start, end, value])
-        buffer[(start, end)] = value
-        flush(stream_time)
-    if len(rows):
-        final = rows["st_final"].iloc[0]
-        flush(None if pd.isna(final) else int(final))
-    return published
-
-
-CHAIN_KEY = ["key", "partition", "chain_start"]
+            self.store = [s for s in self.store if s not in near] if len(self.store) > len(near) else []
+        self.store.append([end, start, True, v_min, v_max, a_min, a_max, count, last])
+        self.publish(stream_time)
 
 
 def _replay_batches(params: EffortParams):
     """A mapInPandas function replaying the chains of sorted partitions.
 
-    Rows arrive sorted by chain, so each chain is contiguous; a chain cut
-    by a batch boundary is held back and finished with the next batch.
+    Rows arrive sorted by chain, so each chain is contiguous. Its stored
+    sessions are all that is kept of it from one batch to the next.
     """
     columns = [c.split(" ")[0] for c in PUBLISHED_SCHEMA.split(", ")]
 
-    def replay_frame(frame: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for (key, partition, _), rows in frame.groupby(CHAIN_KEY, sort=False):
-            for p in replay_chain(rows, params):
-                out.append({"key": key, "partition": int(partition), **p})
-        result = pd.DataFrame(out, columns=columns)
-        for c in ("ts_ms", "start_ms", "end_ms", "tick_count"):
-            result[c] = result[c].astype("int64")
-        result["partition"] = result["partition"].astype("int32")
-        return result
+    def frame_of(published: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(published, columns=columns).astype({"partition": "int32"})
 
     def run(batches):
-        pending = None
+        chain, replay, final, published = None, None, None, []
         for frame in batches:
-            if pending is not None:
-                frame = pd.concat([pending, frame], ignore_index=True)
-            if frame.empty:
-                continue
-            last = frame.iloc[-1]
-            open_chain = (
-                (frame["key"] == last["key"])
-                & (frame["partition"] == last["partition"])
-                & (frame["chain_start"] == last["chain_start"])
-            )
-            pending = frame[open_chain]
-            done = frame[~open_chain]
-            if not done.empty:
-                yield replay_frame(done)
-        if pending is not None and not pending.empty:
-            yield replay_frame(pending)
+            keys = zip(*(frame[c].tolist() for c in CHAIN_KEY))
+            lasts = zip(*(frame[c].tolist() for c in ("ms", "player_id", "team_id", "match_id")))
+            values = (frame[c].tolist() for c in ("st_before", "velocity", "acceleration", "st_final"))
+            for found, last, before, velocity, acceleration, st_final in zip(keys, lasts, *values):
+                if found != chain:
+                    if replay is not None:
+                        replay.publish(final)
+                    chain, final, replay = found, st_final, ChainReplay(found[0], found[1], params, published)
+                replay.add(before, velocity, acceleration, last)
+            if published:
+                yield frame_of(published)
+                published.clear()
+        if replay is not None:
+            replay.publish(final)
+        if published:
+            yield frame_of(published)
 
     return run
 

@@ -161,3 +161,16 @@ def test_republished_session(spark):
         ("2024-01-01T00:00:00Z", "2024-01-01T00:00:02Z", 3, "a"),
         ("2024-01-01T00:00:00Z", "2024-01-01T00:00:03Z", 4, "b"),
     ]
+
+
+def test_sessions_are_published_before_their_chain_ends():
+    def tick(offset, ms, before):
+        return ("k", 0, 0, offset, ms, before, 60_000, 6.0, 3.0, "p", "t", "m")
+
+    columns = [*ao.CHAIN_KEY, "offset", "ms", "st_before", "st_final", "velocity", "acceleration", "player_id", "team_id", "match_id"]
+    first = pd.DataFrame([tick(0, 0, None), tick(1, 900, 0), tick(2, 800, 30_000)], columns=columns)
+    rest = pd.DataFrame([tick(3, 29_000, 30_000)], columns=columns)
+    waiting = iter([first, rest])
+    found = ao._replay_batches(ao.DEFAULT_PARAMS)(waiting)
+    assert next(found)[["start_ms", "end_ms", "tick_count"]].values.tolist() == [[0, 900, 2]]
+    assert next(waiting, None) is rest
