@@ -10,6 +10,8 @@ from burstline.params import DEFAULT_PARAMS, EffortParams
 
 # Delays are first counted in ranges of so many milliseconds, then one by one in the range that matters.
 RANGE_MS = 1 << 16
+# Ticks that one task counts; their samples are kept in its memory.
+TASK_TICKS = 1 << 20
 
 # What makes a tick a repetition of another one: everything but its place in the log and when it arrived.
 SAMPLE = ["key", "ts", "player_id", "team_id", "velocity", "acceleration"]
@@ -43,9 +45,14 @@ def feed_quality(ticks: DataFrame, params: EffortParams = DEFAULT_PARAMS) -> Dat
 
     A tick is late if it was stored more than the grace period after its
     event time. Ticks without an event time have no delay.
+
+    Nearly all ticks differ, so they are dealt out before they are counted:
+    a task's share of them is the same however large the table is.
     """
     delay_us = F.unix_micros("broker_ts") - F.unix_micros("ts")
-    samples = ticks.groupBy("match_id", *SAMPLE).agg(F.count("*").alias("n"), F.count(F.when(delay_us > params.grace_ms * 1000, 1)).alias("late"))
+    tasks = max(ticks.sparkSession.sparkContext.defaultParallelism, ticks.count() // TASK_TICKS + 1)
+    dealt = ticks.select("match_id", *SAMPLE, "broker_ts").repartition(tasks, "match_id", *SAMPLE)
+    samples = dealt.groupBy("match_id", *SAMPLE).agg(F.count("*").alias("n"), F.count(F.when(delay_us > params.grace_ms * 1000, 1)).alias("late"))
     report = samples.groupBy("match_id").agg(
         F.sum("n").alias("ticks"),
         (F.sum("n") - F.count("*")).alias("repeated_ticks"),

@@ -103,6 +103,13 @@ def test_delay_percentile_is_exact(spark):
     assert (r.missing_ticks, r.invalid_ticks, r.late_ticks, r.delay_p99_ms) == (1, 1, 0, 10_000)
 
 
+def test_more_ticks_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed_quality, "TASK_TICKS", 10)
+    report = feed_quality.feed_quality(ticks(spark, [("m", "1", 3.0, 1.0, i) for i in range(405)] * 2))
+    assert [(r.ticks, r.late_ticks) for r in report.collect()] == [(810, 0)]
+    assert ", 82)" in report._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_ticks_of_one_instant_add_no_distance(spark):
     # The last two ticks share an instant, and one of them has an impossible speed.
     rows = ticks(spark, [("m", "1", 4.0, 1.0, 0), ("m", "1", 6.0, 1.0, 0), ("m", "1", 8.0, 1.0, 0), ("m", "1", math.inf, 1.0, 0)])
