@@ -88,10 +88,11 @@ def read_token_ids(spark: SparkSession, path: str, doc_id: str = "doc_id") -> Da
     # One row for each written part.
     parts = parts.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("before"))
     rows = stored.select("part", "row", (F.sum("ids").over(Window.partitionBy("part").orderBy("row")) - F.col("ids")).alias("in_part"))
+    # One row for each written one; sent to every task, so the ids themselves stay where they are read.
     before = rows.join(parts, "part").select("part", "row", (F.col("before") + F.col("in_part")).alias("before"))
     schema = StructType().add("part", "integer").add("row", "integer").add(doc_id, stored.schema["documents"].dataType.elementType)
     documents = stored.mapInArrow(run, schema.add("start", "long").add("n_tokens", "long").add("ids", "binary"))
-    return documents.join(before, ["part", "row"]).select(doc_id, (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return documents.join(F.broadcast(before), ["part", "row"]).select(doc_id, (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def token_files_job(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:

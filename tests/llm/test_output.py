@@ -41,6 +41,17 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert [i or 0 for i, _ in got] == sorted(i or 0 for i, _ in ODD)
 
 
+def test_token_ids_stay_where_they_are_read(spark, scratch_dir):
+    token_files.write_token_ids(documents(spark, ODD), scratch_dir + "/ids", vocabulary("byte_bpe_50k.json"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to be sent
+    try:
+        plan = token_files.read_token_ids(spark, scratch_dir + "/ids")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert plan.index("BroadcastHashJoin") < plan.index("MapInArrow") < plan.index("SortMergeJoin")
+
+
 def test_token_counts_match_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
