@@ -3,9 +3,11 @@
 A stream is cut into blocks that are coded independently. Each id is predicted
 by the id that last followed the two before it, by the one that last followed
 the one before it, and by how often ids occurred in the block. How often each
-prediction was right in the same situation decides its share of the code range.
-All blocks of a stream advance together, one id at a time, as numpy arrays.
-Only whole numbers are used, so every machine decodes the same ids.
+prediction was right in the same situation decides its share of the code range;
+shares are set anew every few ids. All blocks of a stream are decoded together,
+one id at a time, as numpy arrays. The encoder knows all ids, so it finds the
+predictions by sorting and only narrows the ranges id by id. Only whole numbers
+are used, so every machine decodes the same ids.
 """
 
 from __future__ import annotations
@@ -14,86 +16,141 @@ import zlib
 
 import numpy as np
 
-#: The code range of one id is divided into this many parts.
-PARTS = 1 << 28
+#: The code range of one id is divided into 2**28 parts.
+PART_BITS = 28
+PARTS = 1 << PART_BITS
 #: Ids must be smaller, so that new ones always have a part of the range.
 MOST_IDS = 1 << 20
-_LOW_WORD = np.uint64(2**32 - 1)
+#: Blocks can't be longer, so that every id seen has a part of the range.
+MOST_BLOCK_IDS = 1 << 14
+#: Shares are set anew after so many ids, and more often in the first ones.
+CHUNK = 64
+#: Blocks whose predictions the encoder finds at a time, so that they fit the processor's cache.
+GROUP = 64
+#: A follower is stored as id * 32 + how often it was confirmed (1 to 3; 0: none known) times its predictor's unit.
+_ONE, _TWO = 2, 8
 _WORD = np.uint64(32)
+_LEAST_WIDTH = np.uint64(1 << 32)
 
 
-class _Model:
-    """The predictions of all blocks for their next id."""
-
-    def __init__(self, blocks: int, size: int, vocabulary: int):
-        self.row, self.vocabulary = np.arange(blocks), vocabulary
-        self.slots = 1 << max(4, min(12, int(size - 1).bit_length()))
-        # Followers of one and of two ids: id * 4 + how often it was confirmed (0: none known).
-        self.after_one = np.full(blocks * self.slots, vocabulary * 4, np.int64)
-        self.after_two = self.after_one.copy()
-        # How often each predictor was right, by situation: two ids, one id, frequency, none.
-        self.right = np.tile(np.array([8, 8, 24, 8], np.int64), (blocks * 32, 1))
-        self.last = np.full((2, blocks), vocabulary, np.int64)
-        self.seen = np.zeros((blocks, size), np.int64)
-        self.n, self.next_sort = 0, 16
-        self.sorted = self.first = self.end = np.zeros((blocks, 0), np.int64)
-
-    def predict(self) -> None:
-        """Sets the two predicted ids and the bounds of the predictors' shares of the range."""
-        if self.n == self.next_sort:
-            self._sort()
-        two, one = self.last
-        base = self.row * self.slots
-        self.at_one = base + (one * 2654435761 >> 7) % self.slots
-        self.at_two = base + ((two * 2246822519 ^ one * 2654435761) >> 7) % self.slots
-        self.found_one, self.found_two = self.after_one[self.at_one], self.after_two[self.at_two]
-        self.one, self.two = self.found_one >> 2, self.found_two >> 2
-        self.case = self.row * 32 + (self.found_two & 3) * 8 + (self.found_one & 3) * 2 + (self.one == self.two)
-        shares = self.right[self.case]
-        unit = PARTS // shares.sum(axis=1)
-        self.bound_two = shares[:, 0] * unit
-        self.bound_one = self.bound_two + shares[:, 1] * unit
-        self.each = shares[:, 2] * unit // max(1, self.sorted.shape[1])
-        self.bound_new = self.bound_one + shares[:, 2] * unit
-        self.each_new = (PARTS - self.bound_new) // self.vocabulary
-
-    def learn(self, ids: np.ndarray, predictor: np.ndarray) -> None:
-        counts = self.right[self.case]
-        counts[self.row, predictor] += 12
-        full = counts.sum(axis=1) > 240
-        counts[full] = (counts[full] + 1) >> 1
-        self.right[self.case] = counts
-        for table, at, found in ((self.after_one, self.at_one, self.found_one), (self.after_two, self.at_two, self.found_two)):
-            table[at] = np.where(found >> 2 == ids, found + ((found & 3) < 3), ids * 4 + 1)
-        self.last = np.stack([self.last[1], ids])
-        self.seen[:, self.n] = ids
-        self.n += 1
-
-    def _sort(self) -> None:
-        """Sorts what was seen: an id's run there is its part of the range."""
-        self.sorted = np.sort(self.seen[:, : self.n], axis=1)
-        place = np.arange(self.n)
-        new = np.ones(self.sorted.shape, bool)
-        new[:, 1:] = self.sorted[:, 1:] != self.sorted[:, :-1]
-        self.first = np.maximum.accumulate(np.where(new, place, 0), axis=1)
-        last = np.ones(self.sorted.shape, bool)
-        last[:, :-1] = new[:, 1:]
-        self.end = np.minimum.accumulate(np.where(last, place + 1, self.n)[:, ::-1], axis=1)[:, ::-1]
-        self.next_sort = self.n * 2
-
-    def places(self, ids: np.ndarray) -> np.ndarray:
-        """Where ids (blocks by steps) stand in what was sorted, or -1."""
-        if not self.sorted.shape[1]:
-            return np.full(ids.shape, -1)
-        keys, wanted = ((self.row[:, None] << 32) + x for x in (self.sorted, ids))
-        at = np.minimum(np.searchsorted(keys.ravel(), wanted.ravel()), keys.size - 1)
-        return np.where(keys.ravel()[at] == wanted.ravel(), at - np.repeat(self.row, ids.shape[1]) * self.sorted.shape[1], -1).reshape(ids.shape)
+def _slots(size: int) -> int:
+    return 1 << max(4, min(12, int(size - 1).bit_length()))
+
+
+def _places(before: np.ndarray, last: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the followers of the last id, and of the last two, are kept."""
+    mixed = last * 2654435761
+    return (mixed >> 7) & (slots - 1), ((before * 2246822519 ^ mixed) >> 7) & (slots - 1)
+
+
+def _bounds(size: int) -> list[int]:
+    """The steps at which shares are set anew, from 0 to ``size``."""
+    return [*(s for s in (0, 16, 32) if s < size), *range(CHUNK, size, CHUNK), size]
+
+
+class _Shares:
+    """What each predictor gets of the range, by block and situation (32 of each block)."""
+
+    def __init__(self, blocks: int, vocabulary: int):
+        # How often each predictor was right: two ids, one id, frequency, none.
+        self.right, self.vocabulary = np.tile(np.array([1, 1, 4, 1], np.int64), (blocks * 32, 1)), vocabulary
+
+    def set(self, seen: int) -> None:
+        """Sets the predictors' bounds, and the parts of each of ``seen`` ids and of each id of the vocabulary."""
+        total = self.right.sum(axis=1)
+        two, one, often, _ = self.right.T
+        unit = PARTS // (total + (total >> 6) + 1)
+        self.two = two * unit
+        self.one = self.two + one * unit
+        self.new = self.one + often * unit
+        # By situation: the part of an id seen once, and that of a new one.
+        self.each = np.stack([often * unit // max(1, seen), (PARTS - self.new) // self.vocabulary], axis=1).ravel()
+
+    def learn(self, case: np.ndarray, predictor: np.ndarray) -> None:
+        self.right += 2 * np.bincount((case * 4 + predictor).ravel(), minlength=self.right.size).reshape(-1, 4)
+
+
+class _Seen:
+    """The ids that each block had up to a step, sorted: an id's run there is its part of the range."""
+
+    def __init__(self, ids: np.ndarray):
+        self.sorted = np.sort(ids, axis=1)
+        blocks, self.n = ids.shape
+        place = np.arange(self.n, dtype=np.int32)
+        new = np.ones((blocks, self.n + 1), bool)
+        new[:, 1:-1] = self.sorted[:, 1:] != self.sorted[:, :-1]
+        first = np.maximum.accumulate(np.where(new[:, :-1], place, 0), axis=1)
+        end = np.minimum.accumulate(np.where(new[:, 1:], place + 1, self.n)[:, ::-1], axis=1)[:, ::-1]
+        # By place: the id, where its run begins, and the run's length, in one number.
+        self.runs = ((self.sorted.astype(np.int64) << 32) | (first << 16) | (end - first)).ravel()
+
+    def find(self, block: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The flat places of ids in their blocks, or -1."""
+        if not self.n:
+            return np.full(len(ids), -1)
+        keys = ((np.arange(len(self.sorted))[:, None] << 20) + self.sorted).ravel()
+        wanted = (block << 20) + ids
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, at, -1)
+
+
+def _followers(place: np.ndarray, ids: np.ndarray, slots: int, unit: int, unknown: int) -> np.ndarray:
+    """What stands at each id's place when it comes; both arrays are blocks by steps."""
+    keys = ((np.arange(len(ids))[:, None] * slots + place) << 32).ravel() + np.arange(ids.size)
+    keys.sort()
+    order = keys & (2**32 - 1)
+    keys >>= 32
+    came, each = ids.ravel()[order], np.arange(ids.size)
+    other = np.append(True, keys[1:] != keys[:-1])
+    run = other.copy()
+    run[1:] |= came[1:] != came[:-1]
+    held = came * 32 + np.minimum(each - np.maximum.accumulate(np.where(run, each, 0)) + 1, 3) * unit
+    found = np.empty(ids.size, np.int64)
+    found[order[1:]] = np.where(other[1:], unknown, held[:-1])
+    found[order[0]] = unknown
+    return found.reshape(ids.shape)
+
+
+def _ranges(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of every id's part of the range; all arrays are blocks by steps."""
+    blocks, size = ids.shape
+    slots, row = _slots(size), np.arange(blocks)[:, None]
+    past = np.concatenate([np.full((blocks, 2), vocabulary), ids[:, :-1]], axis=1)
+    at_one, at_two = _places(past[:, :-1], past[:, 1:], slots)
+    found_one, found_two = _followers(at_one, ids, slots, _ONE, vocabulary * 32), _followers(at_two, ids, slots, _TWO, vocabulary * 32)
+    one, two = found_one >> 5, found_two >> 5
+    case = row * 32 + (found_one & 6) + (found_two & 24) + (one == two)
+    predictor = np.where(two == ids, 0, np.where(one == ids, 1, 3))
+    starts, lengths = np.empty(ids.shape, np.uint32), np.empty(ids.shape, np.uint32)
+    shares, seen, bounds = _Shares(blocks, vocabulary), _Seen(ids[:, :0]), _bounds(size)
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        if begin and begin & (begin - 1) == 0:
+            seen = _Seen(ids[:, :begin])
+        shares.set(seen.n)
+        now, situation, by = (x[:, begin:end].ravel() for x in (ids, case, predictor))
+        start, length = np.zeros(len(now), np.int64), shares.two[situation]
+        some = np.flatnonzero(by == 1)
+        start[some], length[some] = length[some], shares.one[situation[some]] - length[some]
+        some = np.flatnonzero(by == 3)
+        place = seen.find(some // (end - begin), now[some])
+        often, new = some[place >= 0], some[place < 0]
+        place, by[often] = place[place >= 0], 2
+        if len(often):
+            run, each = seen.runs[place], shares.each[situation[often] * 2]
+            start[often], length[often] = shares.one[situation[often]] + (run >> 16 & 65535) * each, (run & 65535) * each
+        length[new] = shares.each[situation[new] * 2 + 1]
+        start[new] = shares.new[situation[new]] + now[new] * length[new]
+        shares.learn(situation, by)
+        starts[:, begin:end], lengths[:, begin:end] = start.reshape(blocks, -1), length.reshape(blocks, -1)
+    return starts, lengths
 
 
 def encode(ids: np.ndarray, vocabulary: int, block_ids: int = 4096) -> list[bytes]:
     """The ids as coded blocks of ``block_ids`` ids; the last may hold fewer. Each begins with its CRC-32."""
     if not 0 < vocabulary <= MOST_IDS or (len(ids) and int(ids.max()) >= vocabulary):
         raise ValueError("ids must lie below the vocabulary's size, and that at or below 2**20")
+    if block_ids > MOST_BLOCK_IDS:
+        raise ValueError("a block can hold 2**14 ids at most")
     size = min(block_ids, len(ids))
     if not size:
         return []
@@ -101,36 +158,37 @@ def encode(ids: np.ndarray, vocabulary: int, block_ids: int = 4096) -> list[byte
     table = np.zeros(blocks * size, np.int64)
     table[: len(ids)] = ids
     table = table.reshape(blocks, size)
-    model = _Model(blocks, size, vocabulary)
+    starts, lengths = np.empty((size, blocks), np.uint32), np.empty((size, blocks), np.uint32)
+    for first in range(0, blocks, GROUP):
+        some = slice(first, first + GROUP)
+        start, length = _ranges(table[some], vocabulary)
+        starts[:, some], lengths[:, some] = start.T, length.T
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    words, used = np.zeros((blocks, size + 4), ">u4"), np.zeros(blocks, np.int64)
-    places, sorted_at = None, 0
-    for step in range(size):
-        model.predict()
-        if places is None or step == model.next_sort // 2:
-            sorted_at, places = step, model.places(table[:, step : max(model.next_sort, step + 1)])
-        now, place = table[:, step], places[:, step - sorted_at]
-        predictor = np.where(now == model.two, 0, np.where(now == model.one, 1, np.where(place >= 0, 2, 3)))
-        start = np.where(predictor == 0, 0, np.where(predictor == 1, model.bound_two, model.bound_new + now * model.each_new))
-        share = np.where(predictor == 0, model.bound_two, np.where(predictor == 1, model.bound_one - model.bound_two, model.each_new))
-        often = np.flatnonzero(predictor == 2)
-        if len(often):
-            first = model.first[often, place[often]]
-            start[often] = model.bound_one[often] + first * model.each[often]
-            share[often] = (model.end[often, place[often]] - first) * model.each[often]
-        part = width // np.uint64(PARTS)
-        low, width = low + part * start.astype(np.uint64), part * share.astype(np.uint64)
-        model.learn(now, predictor)
-        full, width = _settle(low, width)
-        words[full, used[full]] = low[full] >> _WORD
+    # A word's upper half counts what is carried into it later; the first word only takes that.
+    words, room = np.zeros(blocks * (size + 4), np.uint64), size + 4
+    used = np.arange(blocks) * room + 1
+    for start, length in zip(starts, lengths):
+        part = width >> np.uint64(PART_BITS)
+        before = low
+        low = low + part * start
+        width = part * length
+        over = np.flatnonzero(low < before)
+        if len(over):
+            words[used[over] - 1] += np.uint64(1)
+        full = np.flatnonzero(width < _LEAST_WIDTH)
+        rest = low[full]
+        words[used[full]] = rest >> _WORD
+        low[full] = rest << _WORD
+        width[full] <<= _WORD
         used[full] += 1
-        low[full] <<= _WORD
-    ends = np.stack([low >> _WORD, low & _LOW_WORD], axis=1)
-    coded = []
+    words[used], words[used + 1] = low >> _WORD, low & np.uint64(2**32 - 1)
+    while len(over := np.flatnonzero(words >> _WORD)):
+        words[over] &= np.uint64(2**32 - 1)
+        words[over - 1] += np.uint64(1)
+    coded, words = [], words.astype(">u4")
     for block in range(blocks):
-        held = table[block, : min(size, len(ids) - block * size)]
-        check = zlib.crc32(held.astype("<u4").tobytes())
-        coded.append(check.to_bytes(4, "big") + words[block, : used[block]].tobytes() + ends[block].astype(">u4").tobytes())
+        check = zlib.crc32(table[block, : min(size, len(ids) - block * size)].astype("<u4").tobytes())
+        coded.append(check.to_bytes(4, "big") + words[block * room + 1 : used[block] + 2].tobytes())
     return coded
 
 
@@ -141,49 +199,68 @@ def decode(coded: list[bytes], count: int, vocabulary: int, block_ids: int = 409
         raise ValueError("the number of blocks doesn't fit the number of ids")
     if not size:
         return np.zeros(0, np.uint32)
-    words = np.zeros((blocks, max(size + 4, max(map(len, coded)) // 4 + 2)), np.uint64)
+    room = max(map(len, coded)) // 4 + 2
+    words = np.zeros((blocks, room), np.uint64)
     for block, data in enumerate(coded):
         body = np.frombuffer(data, ">u4", offset=4)
         words[block, : len(body)] = body
-    model = _Model(blocks, size, vocabulary)
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    value, used = (words[:, 0] << _WORD) | words[:, 1], np.full(blocks, 2)
-    for _ in range(size):
-        model.predict()
-        part = width // np.uint64(PARTS)
-        at = np.minimum((value - low) // part, np.uint64(PARTS - 1)).astype(np.int64)
-        predictor = (at >= model.bound_two).astype(np.int64) + (at >= model.bound_one) + (at >= model.bound_new)
-        new = np.minimum((at - model.bound_new) // model.each_new, vocabulary - 1)
-        now = np.where(predictor == 0, model.two, np.where(predictor == 1, model.one, new))
-        start = np.where(predictor == 0, 0, np.where(predictor == 1, model.bound_two, model.bound_new + new * model.each_new))
-        share = np.where(predictor == 0, model.bound_two, np.where(predictor == 1, model.bound_one - model.bound_two, model.each_new))
-        often = np.flatnonzero(predictor == 2)
-        if len(often) and model.sorted.shape[1]:
-            place = np.minimum((at[often] - model.bound_one[often]) // model.each[often], model.sorted.shape[1] - 1)
-            first = model.first[often, place]
-            now[often] = model.sorted[often, place]
-            start[often] = model.bound_one[often] + first * model.each[often]
-            share[often] = (model.end[often, place] - first) * model.each[often]
-        low, width = low + part * start.astype(np.uint64), part * share.astype(np.uint64)
-        model.learn(now, predictor)
-        full, width = _settle(low, width)
-        low[full] <<= _WORD
-        value[full] = (value[full] << _WORD) | words[full, np.minimum(used[full], words.shape[1] - 1)]
-        used[full] += 1
-    ids = model.seen.reshape(-1)[:count].astype("<u4")
+    ahead, width = (words[:, 0] << _WORD) | words[:, 1], np.full(blocks, 2**64 - 1, np.uint64)
+    row, words = np.arange(blocks), words.ravel()
+    used, most = row * room + 2, row * room + room - 1
+    slots = _slots(size)
+    base, cases = row * slots, row * 32
+    after_one = np.full(blocks * slots, vocabulary * 32, np.int32)
+    after_two = after_one.copy()
+    before, last = np.full((2, blocks), vocabulary, np.int64)
+    ids, case, place = np.empty((size, blocks), np.int32), np.empty((CHUNK, blocks), np.int64), np.empty((CHUNK, blocks), np.int64)
+    shares, seen, bounds = _Shares(blocks, vocabulary), _Seen(ids[:0].T), _bounds(size)
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        if begin and begin & (begin - 1) == 0:
+            seen = _Seen(np.ascontiguousarray(ids[:begin].T))
+            in_block = row * seen.n
+        shares.set(seen.n)
+        for step in range(end - begin):
+            at_one, at_two = _places(before, last, slots)
+            at_one += base
+            at_two += base
+            found_one, found_two = after_one.take(at_one), after_two.take(at_two)
+            one, two = found_one >> 5, found_two >> 5
+            situation = np.add(cases, (found_one & 6) + (found_two & 24) + (one == two), out=case[step])
+            part = width >> np.uint64(PART_BITS)
+            at = np.minimum((ahead // part).view(np.int64), PARTS - 1, out=place[step])
+            bound = shares.two.take(situation)
+            by_two, bound_one = at < bound, shares.one.take(situation)
+            now = np.where(by_two, two, one).astype(np.int64)
+            start, length = np.where(by_two, 0, bound), np.where(by_two, bound, bound_one - bound)
+            some = np.flatnonzero(at >= bound_one)
+            if len(some):
+                cased, there, from_one = situation[some], at[some], bound_one[some]
+                from_new = shares.new.take(cased)
+                rare = there >= from_new
+                each, origin = shares.each.take(cased * 2 + rare), np.where(rare, from_new, from_one)
+                which = (there - origin) // each
+                # A new id is a run of its own; its place among those seen is of no use.
+                run = seen.runs.take(np.minimum(which, seen.n - 1) + in_block[some]) if seen.n else which
+                now[some] = np.where(rare, np.minimum(which, vocabulary - 1), run >> 32)
+                start[some] = origin + np.where(rare, which, run >> 16 & 65535) * each
+                length[some] = np.where(rare, 1, run & 65535) * each
+            ahead -= part * start.view(np.uint64)
+            width = part * length.view(np.uint64)
+            full = np.flatnonzero(width < _LEAST_WIDTH)
+            next_word = used[full]
+            width[full] = np.maximum(width[full], np.uint64(1)) << _WORD  # never nothing, even in a damaged block
+            ahead[full] = (ahead[full] << _WORD) | words.take(next_word)
+            used[full] = np.minimum(next_word + 1, most[full])
+            fresh = now.astype(np.int32)
+            ids[begin + step] = fresh
+            put = fresh << 5
+            after_one[at_one] = np.where(one == fresh, np.minimum(found_one + _ONE, found_one | 3 * _ONE), put + _ONE)
+            after_two[at_two] = np.where(two == fresh, np.minimum(found_two + _TWO, found_two | 3 * _TWO), put + _TWO)
+            before, last = last, now
+        cased, at = case[: end - begin], place[: end - begin]
+        shares.learn(cased, (at >= shares.two[cased]).astype(np.int64) + (at >= shares.one[cased]) + (at >= shares.new[cased]))
+    found = ids.T.reshape(-1)[:count].astype("<u4")
     for block, data in enumerate(coded):
-        if zlib.crc32(ids[block * size : (block + 1) * size].tobytes()) != int.from_bytes(data[:4], "big"):
+        if zlib.crc32(found[block * size : (block + 1) * size].tobytes()) != int.from_bytes(data[:4], "big"):
             raise ValueError(f"block {block} is damaged")
-    return ids
-
-
-def _settle(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks whose upper word is done, and the widths after it has been moved out.
-
-    A range that is narrow but lies across a word bound is cut off there, so
-    no later step can carry into words that were written.
-    """
-    full = np.flatnonzero(width <= _LOW_WORD)
-    left = np.minimum(width[full], _LOW_WORD - (low[full] & _LOW_WORD))
-    width[full] = np.maximum(left, np.uint64(1)) << _WORD
-    return full, width
+    return found

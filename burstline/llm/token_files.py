@@ -22,7 +22,7 @@ from burstline.llm.token_ids import TokenIds
 from burstline.sources.tables import read_table, run_dir
 
 #: A row is closed once it holds this many ids, so a task's memory doesn't depend on the corpus.
-ROW_IDS = 2_000_000
+ROW_IDS = 4_000_000
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> None:

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 
-#: A word with the spaces before it. The vocabulary's own split always begins a token after such a bound.
-WORD = re.compile(r"\s*\S+|\s+")
 #: How the vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered within a task.
-REMEMBERED = 1_000_000
 
 
 class TokenIds:
-    """Encodes as the tokenizers library does without added special tokens, remembering each word's ids.
+    """Encodes as the tokenizers library does without added special tokens.
 
     The file's byte-level vocabulary, with ids in merge order, is handed to
     tiktoken, which gives the same ids in a fraction of the time.
@@ -33,19 +27,8 @@ class TokenIds:
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in source.get_vocab(with_added_tokens=False).items() if t not in special}
         self._encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._known: dict[str, bytes] = {}
         #: One more than the largest id.
         self.size = 1 + max(source.get_vocab().values())
 
     def encode(self, text: str | None) -> np.ndarray:
-        known, words = self._known, WORD.findall(text or "")
-        try:
-            found = [known[w] for w in words]
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = np.array(self._encoder.encode(w, allowed_special="all"), "<u4").tobytes()
-            found = [known[w] for w in words]
-        return np.frombuffer(b"".join(found), "<u4")
+        return self._encoder.encode_to_numpy(text or "", allowed_special="all")

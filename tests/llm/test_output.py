@@ -21,6 +21,16 @@ def test_range_coder_round_trip(ids, block_ids):
     assert range_coder.decode(range_coder.encode(ids, 71, block_ids), len(ids), 71, block_ids).tolist() == ids.tolist()
 
 
+def test_range_coder_with_long_blocks_and_the_largest_vocabulary():
+    draw = np.random.default_rng(5)
+    often = draw.integers(0, 2, 40_000) * (2**20 - 1)
+    ids = np.where(draw.random(40_000) < 0.9, often, draw.integers(0, 2**20, 40_000)).astype(np.uint32)
+    coded = range_coder.encode(ids, 2**20, 2**14)
+    assert (range_coder.decode(coded, len(ids), 2**20, 2**14) == ids).all()
+    with pytest.raises(ValueError, match="2\\*\\*14"):
+        range_coder.encode(ids, 2**20, 2**15)
+
+
 def test_range_coder_finds_damage():
     coded = range_coder.encode(np.arange(500, dtype=np.uint32) % 50, 50, 100)
     coded[2] = coded[2][:9] + bytes([coded[2][9] ^ 1]) + coded[2][10:]
