@@ -42,6 +42,20 @@ def test_both_ways_of_scoring_agree(spark):
     assert sent == joined and len(sent) == 8
 
 
+def test_sums_of_many_parts_travel_in_arrays(spark, monkeypatch):
+    docs = documents(spark, [(i, words(i, 90) + f" rare{i}") for i in range(40)])
+    scores = quality.gram_scores(quality.count_grams(docs, "text", docs["doc_id"] < 30)).cache()
+    model, unknown = quality.word_model(docs.where("doc_id < 30"), scores)
+    found = []
+    for grams in (quality.PART_GRAMS, 50):
+        monkeypatch.setattr(quality, "PART_GRAMS", grams)
+        judged = quality.text_scores(docs, scores, model, unknown, common=0)
+        found.append({r["text_hash"]: round(r["perplexity"], 4) for r in judged.collect()})
+        # A row for each text and part would be added up by an aggregate.
+        assert "Aggregate" not in judged._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+    assert found[0] == found[1] and len(found[0]) == 40
+
+
 def test_model_is_the_same_if_few_words_are_sent_to_every_task(spark, monkeypatch):
     docs = documents(spark, [(i, words(i, 90) + f" rare{i}") for i in range(8)] + ODD)
     scores = quality.gram_scores(quality.count_grams(docs, "text", docs["doc_id"] < 8)).cache()
