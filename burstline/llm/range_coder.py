@@ -1,13 +1,15 @@
 """Adaptive context-mixing range coder for token ids.
 
 A stream is cut into blocks that are coded independently. Each id is predicted
-by the id that last followed the two before it, by the one that last followed
-the one before it, and by how often ids occurred in the block. How often each
-prediction was right in the same situation decides its share of the code range;
-shares are set anew every few ids. All blocks of a stream are decoded together,
-one id at a time, as numpy arrays. The encoder knows all ids, so it finds the
-predictions by sorting and only narrows the ranges id by id. Only whole numbers
-are used, so every machine decodes the same ids.
+by the id that last followed the two before it in the block, by the one that
+most often follows the one before it in the stream, and by how often ids occur
+in the stream. How often each prediction was right in the same situation
+decides its share of the code range; shares are set anew every few ids. What is
+known of the whole stream comes after the blocks. All blocks of a stream are
+decoded together, one id at a time, as numpy arrays. The encoder knows all ids,
+so it finds the predictions by sorting and only narrows the ranges id by id.
+Ranges are whole numbers below 2**53, which doubles hold exactly, so every
+machine decodes the same ids.
 """
 
 from __future__ import annotations
@@ -16,137 +18,159 @@ import zlib
 
 import numpy as np
 
-#: The code range of one id is divided into 2**28 parts.
-PART_BITS = 28
-PARTS = 1 << PART_BITS
-#: Ids must be smaller, so that new ones always have a part of the range.
+#: The code range of one id is divided into 2**26 parts.
+PARTS = 1 << 26
+#: Ids must be smaller, so that each one of a stream has a part of the range.
 MOST_IDS = 1 << 20
-#: Blocks can't be longer, so that every id seen has a part of the range.
+#: Blocks can't be longer, so that positions in a group of them fit the keys they are sorted by.
 MOST_BLOCK_IDS = 1 << 14
 #: Shares are set anew after so many ids, and more often in the first ones.
-CHUNK = 64
+CHUNK = 128
 #: Blocks whose predictions the encoder finds at a time, so that they fit the processor's cache.
 GROUP = 64
-#: A follower is stored as id * 32 + how often it was confirmed (1 to 3; 0: none known) times its predictor's unit.
-_ONE, _TWO = 2, 8
-_WORD = np.uint64(32)
-_LEAST_WIDTH = np.uint64(1 << 32)
+#: Situations of a block: how sure the two predicted ids are (0 to 3 each), and whether they are the same.
+CASES = 32
+#: The code's first 48 bits lie in the first range; one that is narrower than the least takes in a word of 16 bits more.
+_FIRST, _LEAST, _WORD, _KEPT = 2.0**48, 2.0**36, 2.0**16, 2.0**32
+_MIX = 2654435761
 
 
-def _slots(size: int) -> int:
-    return 1 << max(4, min(12, int(size - 1).bit_length()))
+def _bounds(size: int) -> list[int]:
+    """The steps at which shares are set anew, from 0 to ``size``."""
+    return [*(s for s in (0, 16, 32, 64) if s < size), *range(CHUNK, size, CHUNK), size]
 
 
-def _places(before: np.ndarray, last: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the followers of the last id, and of the last two, are kept."""
-    mixed = last * 2654435761
-    return (mixed >> 7) & (slots - 1), ((before * 2246822519 ^ mixed) >> 7) & (slots - 1)
+class _Stream:
+    """What is known of a whole stream: each id's slots by how often it occurs, and its most common follower."""
 
+    def __init__(self, slots: np.ndarray, followers: np.ndarray):
+        self.size, self.followers = slots.astype(np.float64), followers
+        ends = np.cumsum(slots, dtype=np.int64)
+        self.first, self.total = (ends - slots).astype(np.float64), int(ends[-1])
+        self.ids = np.repeat(np.arange(len(slots), dtype=np.int32), slots)
 
-def _bounds(size: int) -> list[int]:
-    """The steps at which shares are set anew, from 0 to ``size``."""
-    return [*(s for s in (0, 16, 32) if s < size), *range(CHUNK, size, CHUNK), size]
+    @classmethod
+    def of(cls, ids: np.ndarray, vocabulary: int) -> _Stream:
+        n = np.bincount(ids, minlength=vocabulary)
+        some = np.flatnonzero(n)
+        total = min(MOST_IDS, 1 << max(16, int(2 * len(some) - 1).bit_length()))
+        slots = np.zeros(vocabulary, np.int32)
+        slots[some] = np.diff(np.cumsum(n[some]) * (total - len(some)) // len(ids), prepend=0) + 1
+        pairs = np.sort((ids[:-1].astype(np.int64) << 20) | ids[1:])
+        # A follower is stored as id * 4 + how sure it is (0 to 3); the id after the vocabulary's last stands for none.
+        followers = np.full(vocabulary + 1, vocabulary * 4, np.int32)
+        if len(pairs):
+            first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+            times, pairs = np.diff(first, append=len(pairs)), pairs[first]
+            before = pairs >> 20
+            begin = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+            most = np.maximum.reduceat((times << 20) | (pairs & (MOST_IDS - 1)), begin)
+            before, times = before[begin], most >> 20
+            often = times > 1
+            sure = np.minimum(4 * times // n[before], 3)
+            followers[before[often]] = ((most & (MOST_IDS - 1)) * 4 + sure)[often]
+        return cls(slots, followers)
 
+    def stored(self) -> bytes:
+        """Both tables, after their CRC-32."""
+        data = zlib.compress(self.size.astype("<i4").tobytes() + self.followers.astype("<i4").tobytes(), 1)
+        return zlib.crc32(data).to_bytes(4, "big") + data
+
+    @classmethod
+    def read(cls, stored: bytes, vocabulary: int) -> _Stream:
+        if zlib.crc32(stored[4:]) != int.from_bytes(stored[:4], "big"):
+            raise ValueError("what is known of the whole stream is damaged")
+        known = np.frombuffer(zlib.decompress(stored[4:]), "<i4").astype(np.int32)
+        return cls(known[:vocabulary], known[vocabulary:])
 
-class _Shares:
-    """What each predictor gets of the range, by block and situation (32 of each block)."""
 
-    def __init__(self, blocks: int, vocabulary: int):
-        # How often each predictor was right: two ids, one id, frequency, none.
-        self.right, self.vocabulary = np.tile(np.array([1, 1, 4, 1], np.int64), (blocks * 32, 1)), vocabulary
+class _Shares:
+    """What each predictor gets of the range, by predictor, block and situation."""
 
-    def set(self, seen: int) -> None:
-        """Sets the predictors' bounds, and the parts of each of ``seen`` ids and of each id of the vocabulary."""
-        total = self.right.sum(axis=1)
-        two, one, often, _ = self.right.T
-        unit = PARTS // (total + (total >> 6) + 1)
-        self.two = two * unit
-        self.one = self.two + one * unit
-        self.new = self.one + often * unit
-        # By situation: the part of an id seen once, and that of a new one.
-        self.each = np.stack([often * unit // max(1, seen), (PARTS - self.new) // self.vocabulary], axis=1).ravel()
+    def __init__(self, blocks: int, slots: int):
+        self.cases, self.slots = blocks * CASES, slots
+        # How often each predictor was right: two ids, one id, frequency.
+        self.right = np.repeat(np.array([1.0, 1.0, 4.0]), self.cases).reshape(3, -1)
+        # Where its share begins, and how long it is; for frequency, the length of one slot.
+        self.start, self.length = np.zeros((2, 3, self.cases))
 
-    def learn(self, case: np.ndarray, predictor: np.ndarray) -> None:
-        self.right += 2 * np.bincount((case * 4 + predictor).ravel(), minlength=self.right.size).reshape(-1, 4)
+    def set(self) -> None:
+        two, one, often = self.right
+        total = two + one + often
+        unit = np.floor(PARTS / (total * (33 / 32) + 1))  # leaves frequency a 33rd at least, so that every slot has a part
+        np.multiply(two, unit, out=self.length[0])
+        np.multiply(one, unit, out=self.length[1])
+        self.start[1] = self.length[0]
+        np.add(self.length[0], self.length[1], out=self.start[2])
+        np.floor((PARTS - self.start[2]) * (1 / self.slots), out=self.length[2])
 
+    def learn(self, shares: np.ndarray) -> None:
+        self.right += 2 * np.bincount(shares.ravel(), minlength=self.right.size).reshape(3, -1)
 
-class _Seen:
-    """The ids that each block had up to a step, sorted: an id's run there is its part of the range."""
 
-    def __init__(self, ids: np.ndarray):
-        self.sorted = np.sort(ids, axis=1)
-        blocks, self.n = ids.shape
-        place = np.arange(self.n, dtype=np.int32)
-        new = np.ones((blocks, self.n + 1), bool)
-        new[:, 1:-1] = self.sorted[:, 1:] != self.sorted[:, :-1]
-        first = np.maximum.accumulate(np.where(new[:, :-1], place, 0), axis=1)
-        end = np.minimum.accumulate(np.where(new[:, 1:], place + 1, self.n)[:, ::-1], axis=1)[:, ::-1]
-        # By place: the id, where its run begins, and the run's length, in one number.
-        self.runs = ((self.sorted.astype(np.int64) << 32) | (first << 16) | (end - first)).ravel()
+def _room(size: int) -> int:
+    """How many followers of two ids a block remembers: about one for two ids, so that those of all blocks fit the cache."""
+    return 1 << max(4, min(12, int(size - 1).bit_length() - 1))
 
-    def find(self, block: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The flat places of ids in their blocks, or -1."""
-        if not self.n:
-            return np.full(len(ids), -1)
-        keys = ((np.arange(len(self.sorted))[:, None] << 20) + self.sorted).ravel()
-        wanted = (block << 20) + ids
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, at, -1)
 
+def _followers(place: np.ndarray, ids: np.ndarray, room: int, unknown: int) -> np.ndarray:
+    """What stands at each id's place when it comes; all arrays are blocks by steps.
 
-def _followers(place: np.ndarray, ids: np.ndarray, slots: int, unit: int, unknown: int) -> np.ndarray:
-    """What stands at each id's place when it comes; both arrays are blocks by steps."""
-    keys = ((np.arange(len(ids))[:, None] * slots + place) << 32).ravel() + np.arange(ids.size)
+    That is the id that came there last, times 4, plus how often it came in a row (up to 3).
+    """
+    each = np.arange(ids.size)
+    keys = ((np.arange(len(ids))[:, None] * room + place) << 32).ravel() + each
     keys.sort()
     order = keys & (2**32 - 1)
     keys >>= 32
-    came, each = ids.ravel()[order], np.arange(ids.size)
-    other = np.append(True, keys[1:] != keys[:-1])
-    run = other.copy()
-    run[1:] |= came[1:] != came[:-1]
-    held = came * 32 + np.minimum(each - np.maximum.accumulate(np.where(run, each, 0)) + 1, 3) * unit
+    came = ids.ravel()[order]
+    other = keys[1:] != keys[:-1]
+    run = np.append(True, other | (came[1:] != came[:-1]))
+    first = np.flatnonzero(run)
+    times = each - np.repeat(first, np.diff(first, append=len(each)))
+    held = came * 4 + np.minimum(times + 1, 3)
+    held[:-1][other] = unknown
     found = np.empty(ids.size, np.int64)
-    found[order[1:]] = np.where(other[1:], unknown, held[:-1])
+    found[order[1:]] = held[:-1]
     found[order[0]] = unknown
     return found.reshape(ids.shape)
 
 
-def _ranges(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+def _ranges(ids: np.ndarray, stream: _Stream, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of every id's part of the range; all arrays are blocks by steps."""
     blocks, size = ids.shape
-    slots, row = _slots(size), np.arange(blocks)[:, None]
+    room = _room(size)
     past = np.concatenate([np.full((blocks, 2), vocabulary), ids[:, :-1]], axis=1)
-    at_one, at_two = _places(past[:, :-1], past[:, 1:], slots)
-    found_one, found_two = _followers(at_one, ids, slots, _ONE, vocabulary * 32), _followers(at_two, ids, slots, _TWO, vocabulary * 32)
-    one, two = found_one >> 5, found_two >> 5
-    case = row * 32 + (found_one & 6) + (found_two & 24) + (one == two)
-    predictor = np.where(two == ids, 0, np.where(one == ids, 1, 3))
-    starts, lengths = np.empty(ids.shape, np.uint32), np.empty(ids.shape, np.uint32)
-    shares, seen, bounds = _Shares(blocks, vocabulary), _Seen(ids[:, :0]), _bounds(size)
+    mixed = past * _MIX
+    two = _followers(((mixed[:, 1:] ^ (mixed[:, :-1] >> 3)) >> 19) & (room - 1), ids, room, vocabulary * 4)
+    one = stream.followers.take(past[:, 1:])
+    share = np.arange(blocks)[:, None] * CASES + (two & 3) * 4 + (one & 3)
+    two >>= 2
+    one >>= 2
+    share += (one == two) * 16
+    wrong = two != ids
+    shares = _Shares(blocks, stream.total)
+    share += wrong * (1 + (one != ids)) * shares.cases
+    starts, lengths = np.empty(ids.shape), np.empty(ids.shape)
+    bounds = _bounds(size)
     for begin, end in zip(bounds[:-1], bounds[1:]):
-        if begin and begin & (begin - 1) == 0:
-            seen = _Seen(ids[:, :begin])
-        shares.set(seen.n)
-        now, situation, by = (x[:, begin:end].ravel() for x in (ids, case, predictor))
-        start, length = np.zeros(len(now), np.int64), shares.two[situation]
-        some = np.flatnonzero(by == 1)
-        start[some], length[some] = length[some], shares.one[situation[some]] - length[some]
-        some = np.flatnonzero(by == 3)
-        place = seen.find(some // (end - begin), now[some])
-        often, new = some[place >= 0], some[place < 0]
-        place, by[often] = place[place >= 0], 2
-        if len(often):
-            run, each = seen.runs[place], shares.each[situation[often] * 2]
-            start[often], length[often] = shares.one[situation[often]] + (run >> 16 & 65535) * each, (run & 65535) * each
-        length[new] = shares.each[situation[new] * 2 + 1]
-        start[new] = shares.new[situation[new]] + now[new] * length[new]
-        shares.learn(situation, by)
-        starts[:, begin:end], lengths[:, begin:end] = start.reshape(blocks, -1), length.reshape(blocks, -1)
-    return starts, lengths
+        shares.set()
+        now = share[:, begin:end]
+        starts[:, begin:end], lengths[:, begin:end] = shares.start.ravel().take(now), shares.length.ravel().take(now)
+        shares.learn(now)
+    some = np.flatnonzero(share >= 2 * shares.cases)
+    starts, lengths, now = starts.ravel(), lengths.ravel(), ids.ravel()[some]
+    slot = lengths[some]
+    starts[some] += stream.first[now] * slot
+    lengths[some] = stream.size[now] * slot
+    return starts.reshape(ids.shape), lengths.reshape(ids.shape)
+
 
+def encode(ids: np.ndarray, vocabulary: int, block_ids: int = 2048) -> list[bytes]:
+    """The ids as coded blocks of ``block_ids`` ids, and what is known of the whole stream.
 
-def encode(ids: np.ndarray, vocabulary: int, block_ids: int = 4096) -> list[bytes]:
-    """The ids as coded blocks of ``block_ids`` ids; the last may hold fewer. Each begins with its CRC-32."""
+    The last block may hold fewer ids. Each begins with its CRC-32.
+    """
     if not 0 < vocabulary <= MOST_IDS or (len(ids) and int(ids.max()) >= vocabulary):
         raise ValueError("ids must lie below the vocabulary's size, and that at or below 2**20")
     if block_ids > MOST_BLOCK_IDS:
@@ -154,113 +178,121 @@ def encode(ids: np.ndarray, vocabulary: int, block_ids: int = 4096) -> list[byte
     size = min(block_ids, len(ids))
     if not size:
         return []
+    stream = _Stream.of(ids, vocabulary)
     blocks = -(-len(ids) // size)
     table = np.zeros(blocks * size, np.int64)
     table[: len(ids)] = ids
+    table[len(ids) :] = ids[-1]
     table = table.reshape(blocks, size)
-    starts, lengths = np.empty((size, blocks), np.uint32), np.empty((size, blocks), np.uint32)
+    starts, lengths = np.empty((2, size, blocks), np.int32)
     for first in range(0, blocks, GROUP):
         some = slice(first, first + GROUP)
-        start, length = _ranges(table[some], vocabulary)
+        start, length = _ranges(table[some], stream, vocabulary)
         starts[:, some], lengths[:, some] = start.T, length.T
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    # A word's upper half counts what is carried into it later; the first word only takes that.
-    words, room = np.zeros(blocks * (size + 4), np.uint64), size + 4
-    used = np.arange(blocks) * room + 1
+    low, width = np.zeros(blocks), np.full(blocks, _FIRST)
+    # A word's upper half counts what is carried from it into the one before.
+    # Words are kept side by side, those of all blocks at the same place.
+    row = np.arange(blocks)
+    words, used = np.zeros((2 * size + 4) * blocks, np.uint32), row.copy()
     for start, length in zip(starts, lengths):
-        part = width >> np.uint64(PART_BITS)
-        before = low
-        low = low + part * start
-        width = part * length
-        over = np.flatnonzero(low < before)
-        if len(over):
-            words[used[over] - 1] += np.uint64(1)
-        full = np.flatnonzero(width < _LEAST_WIDTH)
-        rest = low[full]
-        words[used[full]] = rest >> _WORD
-        low[full] = rest << _WORD
-        width[full] <<= _WORD
-        used[full] += 1
-    words[used], words[used + 1] = low >> _WORD, low & np.uint64(2**32 - 1)
-    while len(over := np.flatnonzero(words >> _WORD)):
-        words[over] &= np.uint64(2**32 - 1)
-        words[over - 1] += np.uint64(1)
-    coded, words = [], words.astype(">u4")
+        part = np.floor(width * (1 / PARTS))
+        low += part * start
+        np.multiply(part, length, out=width)
+        while True:
+            narrow = width < _LEAST
+            if not narrow.any():
+                break
+            top = np.floor(low * (1 / _KEPT))
+            words[used] = top  # where the range isn't narrow, the next word is written over it
+            used += narrow * blocks
+            low -= top * (narrow * _KEPT)
+            wider = narrow * (_WORD - 1) + 1
+            low *= wider
+            width *= wider
+    for _ in range(3):
+        top = np.floor(low * (1 / _KEPT))
+        words[used] = top
+        low = (low - top * _KEPT) * _WORD
+        used += blocks
+    words = words[: used.max()]
+    while len(over := np.flatnonzero(words >> 16)):
+        carried = words[over] >> 16
+        words[over] &= 65535
+        words[over - blocks] += carried
+    words = np.append(words, np.zeros(-len(words) % blocks, np.uint32)).reshape(-1, blocks)
+    coded, words, used = [], words.T.astype(">u2", order="C"), used // blocks
     for block in range(blocks):
-        check = zlib.crc32(table[block, : min(size, len(ids) - block * size)].astype("<u4").tobytes())
-        coded.append(check.to_bytes(4, "big") + words[block * room + 1 : used[block] + 2].tobytes())
-    return coded
+        check = zlib.crc32(ids[block * size : (block + 1) * size].astype("<u4").tobytes())
+        coded.append(check.to_bytes(4, "big") + words[block, : used[block]].tobytes())
+    return [*coded, stream.stored()]
 
 
-def decode(coded: list[bytes], count: int, vocabulary: int, block_ids: int = 4096) -> np.ndarray:
+def decode(coded: list[bytes], count: int, vocabulary: int, block_ids: int = 2048) -> np.ndarray:
     """The ``count`` ids of a stream; raises ValueError for a damaged block."""
-    size, blocks = min(block_ids, count), len(coded)
+    size, blocks = min(block_ids, count), max(0, len(coded) - 1)
     if blocks != (-(-count // size) if size else 0):
         raise ValueError("the number of blocks doesn't fit the number of ids")
     if not size:
         return np.zeros(0, np.uint32)
-    room = max(map(len, coded)) // 4 + 2
-    words = np.zeros((blocks, room), np.uint64)
-    for block, data in enumerate(coded):
-        body = np.frombuffer(data, ">u4", offset=4)
+    stream = _Stream.read(coded[-1], vocabulary)
+    words = np.zeros((blocks, max(map(len, coded[:-1])) // 2 + 2))
+    for block, data in enumerate(coded[:-1]):
+        body = np.frombuffer(data, ">u2", offset=4)
         words[block, : len(body)] = body
-    ahead, width = (words[:, 0] << _WORD) | words[:, 1], np.full(blocks, 2**64 - 1, np.uint64)
-    row, words = np.arange(blocks), words.ravel()
-    used, most = row * room + 2, row * room + room - 1
-    slots = _slots(size)
-    base, cases = row * slots, row * 32
-    after_one = np.full(blocks * slots, vocabulary * 32, np.int32)
-    after_two = after_one.copy()
-    before, last = np.full((2, blocks), vocabulary, np.int64)
-    ids, case, place = np.empty((size, blocks), np.int32), np.empty((CHUNK, blocks), np.int64), np.empty((CHUNK, blocks), np.int64)
-    shares, seen, bounds = _Shares(blocks, vocabulary), _Seen(ids[:0].T), _bounds(size)
+    words = words.T.ravel()  # side by side, those of all blocks at the same place
+    row, room = np.arange(blocks), _room(size)
+    ahead, width, used = (words[row] * _WORD + words[row + blocks]) * _WORD + words[row + 2 * blocks], np.full(blocks, _FIRST), row + 3 * blocks
+    base, cases = row * room, row * CASES
+    after = np.full(blocks * room, vocabulary * 4, np.int32)
+    last = np.full(blocks, vocabulary)
+    before = last * _MIX
+    ids, shared = np.empty((size, blocks), np.int32), np.empty((CHUNK, blocks), np.int64)
+    shares, bounds = _Shares(blocks, stream.total), _bounds(size)
+    starts, lengths, all_cases = shares.start.reshape(-1), shares.length.reshape(-1), shares.cases
     for begin, end in zip(bounds[:-1], bounds[1:]):
-        if begin and begin & (begin - 1) == 0:
-            seen = _Seen(np.ascontiguousarray(ids[:begin].T))
-            in_block = row * seen.n
-        shares.set(seen.n)
+        shares.set()
         for step in range(end - begin):
-            at_one, at_two = _places(before, last, slots)
-            at_one += base
-            at_two += base
-            found_one, found_two = after_one.take(at_one), after_two.take(at_two)
-            one, two = found_one >> 5, found_two >> 5
-            situation = np.add(cases, (found_one & 6) + (found_two & 24) + (one == two), out=case[step])
-            part = width >> np.uint64(PART_BITS)
-            at = np.minimum((ahead // part).view(np.int64), PARTS - 1, out=place[step])
-            bound = shares.two.take(situation)
-            by_two, bound_one = at < bound, shares.one.take(situation)
-            now = np.where(by_two, two, one).astype(np.int64)
-            start, length = np.where(by_two, 0, bound), np.where(by_two, bound, bound_one - bound)
-            some = np.flatnonzero(at >= bound_one)
+            mixed = last * _MIX
+            place = (((mixed ^ (before >> 3)) >> 19) & (room - 1)) + base
+            before = mixed
+            two, one = after.take(place), stream.followers.take(last)
+            sure = two & 3
+            share = cases + (sure * 4 + (one & 3))
+            two >>= 2
+            one >>= 2
+            share += (two == one) * 16
+            part = np.floor(width * (1 / PARTS))
+            at = np.minimum(np.floor(ahead / part), PARTS - 1)
+            second = at >= starts[all_cases:].take(share)
+            rare = at >= starts[2 * all_cases :].take(share)
+            share += np.add(second, rare, dtype=np.int64) * all_cases
+            shared[step] = share
+            now = two + (one - two) * second
+            start, length = starts.take(share), lengths.take(share)
+            some = np.flatnonzero(rare)
             if len(some):
-                cased, there, from_one = situation[some], at[some], bound_one[some]
-                from_new = shares.new.take(cased)
-                rare = there >= from_new
-                each, origin = shares.each.take(cased * 2 + rare), np.where(rare, from_new, from_one)
-                which = (there - origin) // each
-                # A new id is a run of its own; its place among those seen is of no use.
-                run = seen.runs.take(np.minimum(which, seen.n - 1) + in_block[some]) if seen.n else which
-                now[some] = np.where(rare, np.minimum(which, vocabulary - 1), run >> 32)
-                start[some] = origin + np.where(rare, which, run >> 16 & 65535) * each
-                length[some] = np.where(rare, 1, run & 65535) * each
-            ahead -= part * start.view(np.uint64)
-            width = part * length.view(np.uint64)
-            full = np.flatnonzero(width < _LEAST_WIDTH)
-            next_word = used[full]
-            width[full] = np.maximum(width[full], np.uint64(1)) << _WORD  # never nothing, even in a damaged block
-            ahead[full] = (ahead[full] << _WORD) | words.take(next_word)
-            used[full] = np.minimum(next_word + 1, most[full])
-            fresh = now.astype(np.int32)
-            ids[begin + step] = fresh
-            put = fresh << 5
-            after_one[at_one] = np.where(one == fresh, np.minimum(found_one + _ONE, found_one | 3 * _ONE), put + _ONE)
-            after_two[at_two] = np.where(two == fresh, np.minimum(found_two + _TWO, found_two | 3 * _TWO), put + _TWO)
-            before, last = last, now
-        cased, at = case[: end - begin], place[: end - begin]
-        shares.learn(cased, (at >= shares.two[cased]).astype(np.int64) + (at >= shares.one[cased]) + (at >= shares.new[cased]))
+                origin, slot = start[some], length[some]
+                which = np.minimum((at[some] - origin) / slot, stream.total - 1).astype(np.int64)
+                new = stream.ids.take(which)
+                now[some] = new
+                start[some] = origin + stream.first.take(new) * slot
+                length[some] = stream.size.take(new) * slot
+            ahead -= part * start
+            np.multiply(part, length, out=width)
+            while True:
+                narrow = np.flatnonzero(width < _LEAST)
+                if not len(narrow):
+                    break
+                next_word = used[narrow]
+                width[narrow] *= _WORD
+                ahead[narrow] = ahead[narrow] * _WORD + words.take(next_word, mode="clip")
+                used[narrow] = next_word + blocks
+            ids[begin + step] = now
+            after[place] = now * 4 + (np.minimum(sure, 2) * (two == now) + 1)
+            last = now.astype(np.int64)
+        shares.learn(shared[: end - begin])
     found = ids.T.reshape(-1)[:count].astype("<u4")
-    for block, data in enumerate(coded):
+    for block, data in enumerate(coded[:-1]):
         if zlib.crc32(found[block * size : (block + 1) * size].tobytes()) != int.from_bytes(data[:4], "big"):
             raise ValueError(f"block {block} is damaged")
     return found

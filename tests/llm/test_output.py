@@ -38,6 +38,18 @@ def test_range_coder_finds_damage():
         range_coder.decode(coded, 500, 50, 100)
 
 
+def test_range_coder_tells_once_what_all_blocks_share():
+    draw = np.random.default_rng(7)
+    ids = np.minimum(draw.zipf(1.3, 100_000), 3000).astype(np.uint32)
+    share = np.bincount(ids)[np.unique(ids)] / len(ids)
+    coded = range_coder.encode(ids, 50_000, 500)
+    assert (range_coder.decode(coded, len(ids), 50_000, 500) == ids).all()
+    assert sum(map(len, coded)) < 1.3 * len(ids) * -(share * np.log2(share)).sum() / 8
+    coded[-1] = coded[-1][:-1] + bytes([coded[-1][-1] ^ 1])
+    with pytest.raises(ValueError, match="whole stream is damaged"):
+        range_coder.decode(coded, len(ids), 50_000, 500)
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     from tokenizers import Tokenizer
 
